@@ -123,3 +123,52 @@ def merged_section_top_articles(spark: SparkSession, data_dir: str) -> DataFrame
     order = [F.col("n").desc(), F.col("article_id").asc(), F.col("section_name").asc_nulls_first()]
     merged = merge_top_k(per_section, [WINDOW], order, TOP_ARTICLES)
     return stamp(merged).select("ts", F.col("rank").cast("int").alias("rank"), "article_id", "section_name", "n")
+
+
+# DuckDB statements of the same results over views named after the tables,
+# used as independent checks. Counts for nesting sizes equal direct counts.
+
+_WIDE_TOP3 = ", ".join(
+    f"coalesce(max(article_id) FILTER (WHERE rk = {i}), '') AS artID_{i}, "
+    f"coalesce(max(n) FILTER (WHERE rk = {i}), 0)::BIGINT AS nCmnt_{i}" for i in (1, 2, 3))
+
+TOP_ARTICLES_SQL = """
+WITH n AS (
+  SELECT create_date - (((create_date % {size}) + {size}) % {size}) AS w, article_id, count(*) AS n
+  FROM article_comments WHERE article_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY w ORDER BY n DESC, article_id) AS rk FROM n)
+SELECT (w * 1000)::BIGINT AS ts, """ + _WIDE_TOP3 + """
+FROM r WHERE rk <= 3 GROUP BY w
+"""
+
+HOURLY_TOP_ARTICLES_SQL = TOP_ARTICLES_SQL.format(size=HOUR)
+DAILY_TOP_ARTICLES_SQL = TOP_ARTICLES_SQL.format(size=DAY)
+WEEKLY_TOP_ARTICLES_SQL = TOP_ARTICLES_SQL.format(size=WEEK)
+THIRTY_DAY_TOP_ARTICLES_SQL = TOP_ARTICLES_SQL.format(size=MONTH)
+
+HOURLY_ARTICLE_COUNTS_SQL = """
+SELECT ((create_date - create_date % 3600) * 1000)::BIGINT AS ts, article_id, count(*)::BIGINT AS n
+FROM article_comments WHERE article_id IS NOT NULL GROUP BY 1, 2
+"""
+
+ROLLED_UP_ARTICLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{label}' AS size, ((create_date - create_date % {size}) * 1000)::BIGINT AS ts, "
+    f"article_id, count(*)::BIGINT AS n FROM article_comments WHERE article_id IS NOT NULL GROUP BY 1, 2, 3"
+    for label, size in (("1h", HOUR), ("24h", DAY), ("7d", WEEK)))
+
+DAILY_RANKED_ARTICLES_SQL = """
+WITH n AS (
+  SELECT create_date - create_date % 86400 AS w, article_id, count(*) AS n
+  FROM article_comments WHERE article_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY w ORDER BY n DESC, article_id) AS rk FROM n)
+SELECT (w * 1000)::BIGINT AS ts, rk::INTEGER AS rank, article_id, n::BIGINT AS n FROM r WHERE rk <= 3
+"""
+
+MERGED_SECTION_TOP_ARTICLES_SQL = """
+WITH n AS (
+  SELECT create_date - create_date % 86400 AS w, section_name, article_id, count(*) AS n
+  FROM article_comments WHERE article_id IS NOT NULL GROUP BY 1, 2, 3),
+s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY w, section_name ORDER BY n DESC, article_id) AS rk FROM n) WHERE rk <= 3),
+m AS (SELECT *, row_number() OVER (PARTITION BY w ORDER BY n DESC, article_id, section_name NULLS FIRST) AS rk2 FROM s)
+SELECT (w * 1000)::BIGINT AS ts, rk2::INTEGER AS rank, article_id, section_name, n::BIGINT AS n FROM m WHERE rk2 <= 3
+"""

@@ -94,3 +94,43 @@ def comment_time_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["SLOT_COLUMNS"]
+
+
+# DuckDB statements of the same results over views named after the tables.
+
+_SLOT_SUMS = ", ".join(f"sum({c})::DOUBLE AS {c}" for c in SLOT_COLUMNS)
+_SLOT_COUNTS = ", ".join(f"(count(*) FILTER (WHERE slot = {i}))::DOUBLE AS {c}" for i, c in enumerate(SLOT_COLUMNS))
+_DIRECT = """(SELECT *, ((create_date % 86400 + 86400) % 86400) // 7200 AS slot
+              FROM article_comments WHERE comment_type = 'comment')"""
+
+EXACT_HISTOGRAM_SQL = ("SELECT ((create_date - (((create_date % {size}) + {size}) % {size})) * 1000)::BIGINT AS ts, "
+                       + _SLOT_COUNTS + " FROM " + _DIRECT + " GROUP BY 1")
+
+DAILY_HISTOGRAM_SQL = EXACT_HISTOGRAM_SQL.format(size=DAY)
+WEEKLY_EXACT_HISTOGRAM_SQL = EXACT_HISTOGRAM_SQL.format(size=WEEK)
+THIRTY_DAY_EXACT_HISTOGRAM_SQL = EXACT_HISTOGRAM_SQL.format(size=MONTH)
+
+WEEKLY_MERGED_HISTOGRAM_SQL = ("WITH d AS (" + DAILY_HISTOGRAM_SQL + ") SELECT min(ts)::BIGINT AS ts, " + _SLOT_SUMS
+                               + " FROM d GROUP BY (ts // 1000) - (ts // 1000) % 604800")
+
+THIRTY_DAY_MERGED_HISTOGRAM_SQL = (
+    "WITH d AS (" + DAILY_HISTOGRAM_SQL + "), "
+    "wk AS (SELECT (ts // 1000) - (ts // 1000) % 604800 AS ws, min(ts) AS ts, " + _SLOT_SUMS + " FROM d GROUP BY 1) "
+    "SELECT min(ts)::BIGINT AS ts, " + _SLOT_SUMS + " FROM wk GROUP BY (ws + 604799) - (ws + 604799) % 2592000")
+
+DAILY_SLOT_ENTRIES_SQL = ("SELECT ((create_date - create_date % 86400) * 1000)::BIGINT AS ts, slot::INTEGER AS slot, "
+                          "count(*)::BIGINT AS n FROM " + _DIRECT + " GROUP BY 1, 2")
+
+SECTION_WEEKLY_HISTOGRAM_SQL = (
+    "WITH d AS (SELECT section_name, ((create_date - create_date % 86400) * 1000) AS ts, " + _SLOT_COUNTS
+    + " FROM " + _DIRECT + " GROUP BY 1, 2) SELECT section_name, min(ts)::BIGINT AS ts, " + _SLOT_SUMS
+    + " FROM d GROUP BY section_name, (ts // 1000) - (ts // 1000) % 604800")
+
+DAILY_MEAN_HISTOGRAM_SQL = ("SELECT ts, " + ", ".join(f"{c} * (1.0 / 7.0) AS {c}" for c in SLOT_COLUMNS)
+                            + " FROM (" + WEEKLY_EXACT_HISTOGRAM_SQL + ")")
+
+COMMENT_TIME_SLOTS_SQL = """
+SELECT comment_id, make_timestamp(create_date * 1000000) AS event_time,
+       (((create_date % 86400) + 86400) % 86400 // 7200)::INTEGER AS slot
+FROM article_comments
+"""

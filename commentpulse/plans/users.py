@@ -174,3 +174,86 @@ def daily_likes_and_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = with_rating(window_scores(*_tables(spark, data_dir), DAY))
     return stamp(scores).select("ts", "user_id", "rating")
+
+
+# DuckDB statements of the same results over views named after the tables.
+# ``{size}`` is the window of likes and of parent visibility, ``{liked}`` the
+# rows likes come from and ``{credit}`` the per-user reply aggregate.
+
+SCORES_SQL = """
+WITH cand AS (
+  SELECT comment_id, create_date AS t, max(user_id) AS u FROM article_comments GROUP BY 1, 2
+  UNION ALL SELECT comment_id, -9223372036854775808 AS t, user_id AS u FROM comment_authors),
+rep AS (
+  SELECT create_date - create_date % {size} AS w, in_reply_to AS p, count(*) AS n
+  FROM article_comments WHERE depth > 1 GROUP BY 1, 2),
+res AS (
+  SELECT w, p, n, u FROM (
+    SELECT rep.w, rep.p, rep.n, cand.u,
+           row_number() OVER (PARTITION BY rep.w, rep.p ORDER BY cand.t DESC, cand.u DESC) AS rk
+    FROM rep JOIN cand ON cand.comment_id = rep.p AND cand.t < rep.w + {size}) WHERE rk = 1),
+recv AS (SELECT w, u AS user_id, {credit} AS replies FROM res GROUP BY 1, 2),
+likes AS (
+  SELECT create_date - create_date % {size} AS w, user_id,
+         sum(recommendations * CASE WHEN editors_selection THEN 11 ELSE 10 END) AS lt
+  FROM article_comments WHERE {liked} GROUP BY 1, 2),
+scores AS (
+  SELECT coalesce(l.w, r.w) AS w, coalesce(l.user_id, r.user_id) AS user_id,
+         coalesce(l.lt, 0) AS lt, coalesce(r.replies, 0) AS replies
+  FROM likes l FULL OUTER JOIN recv r ON l.w = r.w AND l.user_id = r.user_id)
+"""
+
+_WIDE_TOP10 = ", ".join(
+    f"coalesce(max(user_id) FILTER (WHERE rk = {i}), 0)::BIGINT AS user_{i}, "
+    f"coalesce(max(rh) FILTER (WHERE rk = {i}), 0) / 100.0 AS rating_{i}" for i in range(1, 11))
+
+RANK_SQL = """,
+windows AS ({windows}),
+ranked AS (
+  SELECT w, user_id, 3 * lt + 70 * replies AS rh,
+         row_number() OVER (PARTITION BY w ORDER BY 3 * lt + 70 * replies DESC, user_id) AS rk
+  FROM windows)
+SELECT (w * 1000)::BIGINT AS ts, """ + _WIDE_TOP10 + " FROM ranked WHERE rk <= 10 GROUP BY w"
+
+_DAILY = SCORES_SQL.format(size=DAY, liked="true", credit="sum(n)")
+_WEEKS = "SELECT w - w % 604800 AS w, user_id, sum(lt) AS lt, sum(replies) AS replies FROM scores GROUP BY 1, 2"
+_MONTHS = ("SELECT (w + 604799) - (w + 604799) % 2592000 AS w, user_id, sum(lt) AS lt, sum(replies) AS replies "
+           "FROM (" + _WEEKS + ") GROUP BY 1, 2")
+
+DAILY_TOP_USERS_SQL = _DAILY + RANK_SQL.format(windows="SELECT * FROM scores")
+DAILY_TOP_USERS_FIRST_PARENT_SQL = (SCORES_SQL.format(size=DAY, liked="true", credit="arg_min(n, p)")
+                                    + RANK_SQL.format(windows="SELECT * FROM scores"))
+WEEKLY_TOP_USERS_SQL = _DAILY + RANK_SQL.format(windows=_WEEKS)
+THIRTY_DAY_TOP_USERS_SQL = _DAILY + RANK_SQL.format(windows=_MONTHS)
+
+
+def single_window_top_users_sql(size: int, credit: str = "sum(n)") -> str:
+    return SCORES_SQL.format(size=size, liked="depth = 1", credit=credit) + RANK_SQL.format(windows="SELECT * FROM scores")
+
+
+DAILY_TOP_LEVEL_TOP_USERS_SQL = single_window_top_users_sql(DAY)
+WEEKLY_TOP_LEVEL_TOP_USERS_SQL = single_window_top_users_sql(WEEK)
+THIRTY_DAY_TOP_LEVEL_TOP_USERS_SQL = single_window_top_users_sql(MONTH)
+DAILY_TOP_LEVEL_FIRST_PARENT_TOP_USERS_SQL = single_window_top_users_sql(DAY, "arg_min(n, p)")
+
+WEIGHTED_LIKES_SQL = """
+SELECT comment_id, user_id, (recommendations * CASE WHEN editors_selection THEN 11 ELSE 10 END) / 10.0 AS likes
+FROM article_comments
+"""
+
+DAILY_USER_LIKES_SQL = _DAILY + "SELECT (w * 1000)::BIGINT AS ts, user_id, lt / 10.0 AS likes FROM likes"
+WEEKLY_USER_LIKES_SQL = (_DAILY + "SELECT ((w - w % 604800) * 1000)::BIGINT AS ts, user_id, sum(lt) / 10.0 AS likes "
+                         "FROM likes GROUP BY 1, 2")
+MONTHLY_USER_LIKES_SQL = (_DAILY + "SELECT (((w + 604799) - (w + 604799) % 2592000) * 1000)::BIGINT AS ts, user_id, "
+                          "sum(lt) / 10.0 AS likes FROM (SELECT w - w % 604800 AS w, user_id, sum(lt) AS lt "
+                          "FROM likes GROUP BY 1, 2) GROUP BY 1, 2")
+DAILY_REPLIES_RECEIVED_SQL = _DAILY + "SELECT (w * 1000)::BIGINT AS ts, user_id, replies::BIGINT AS replies FROM recv"
+ROLLED_UP_REPLIES_RECEIVED_SQL = (
+    _DAILY + ", wk AS (SELECT w - w % 604800 AS w, user_id, sum(replies) AS replies FROM recv GROUP BY 1, 2) "
+    "SELECT '7d' AS size, (w * 1000)::BIGINT AS ts, user_id, replies::BIGINT AS replies FROM wk WHERE replies > 0 "
+    "UNION ALL SELECT '30d', (((w + 604799) - (w + 604799) % 2592000) * 1000)::BIGINT, user_id, sum(replies)::BIGINT "
+    "FROM wk GROUP BY 1, 2, 3 HAVING sum(replies) > 0")
+DAILY_LIKES_AND_REPLIES_SQL = (_DAILY + "SELECT (w * 1000)::BIGINT AS ts, user_id, lt / 10.0 AS likes, "
+                               "replies::BIGINT AS replies FROM scores")
+DAILY_USER_RATINGS_SQL = (_DAILY + "SELECT (w * 1000)::BIGINT AS ts, user_id, (3 * lt + 70 * replies) / 100.0 AS rating "
+                          "FROM scores")
