@@ -42,27 +42,35 @@ def user_order():
     return [F.col("rating_h").desc(), F.col("user_id").asc()]
 
 
-def resolved_replies(comments: DataFrame, authors: DataFrame | None, size: int) -> DataFrame:
-    """(window, parent_id, n, user_id) for every reply count whose parent resolves."""
+def resolved_replies(comments: DataFrame, authors: DataFrame | None, size: int,
+                     candidates: DataFrame | None = None) -> DataFrame:
+    """(window, parent_id, n, user_id) for every reply count whose parent resolves.
+
+    ``candidates`` are author facts to look parents up in; by default the
+    comments' own authors and the ``authors`` snapshot.
+    """
     counts = reply_counts(replies(comments), size)
-    return resolve_parents(counts, author_candidates(comments, authors), size)
+    if candidates is None:
+        candidates = author_candidates(comments, authors)
+    return resolve_parents(counts, candidates, size)
 
 
 def window_scores(comments: DataFrame, authors: DataFrame | None, size: int,
-                  likes_from: str = "all", credit: str = "sum") -> DataFrame:
+                  likes_from: str = "all", credit: str = "sum",
+                  candidates: DataFrame | None = None) -> DataFrame:
     """Per (window, user): likes_tenths and replies, users from either side."""
     if likes_from not in ("all", "top_level"):
         raise ValueError(f"unknown likes source {likes_from!r}")
     liked = comments if likes_from == "all" else top_level_comments(comments)
     likes = window_likes(liked, size)
-    received = replies_received(resolved_replies(comments, authors, size), credit)
+    received = replies_received(resolved_replies(comments, authors, size, candidates), credit)
     return likes_with_replies(likes, received)
 
 
 def chained_scores(comments: DataFrame, authors: DataFrame | None,
-                   credit: str = "sum") -> dict[str, DataFrame]:
+                   credit: str = "sum", candidates: DataFrame | None = None) -> dict[str, DataFrame]:
     """Daily scores and their sums into weeks and whole-week thirty-day windows."""
-    daily = window_scores(comments, authors, DAY, "all", credit)
+    daily = window_scores(comments, authors, DAY, "all", credit, candidates)
     weekly = rollup(daily, DAY, WEEK, ["user_id"], ["likes_tenths", "replies"])
     monthly = rollup(weekly, WEEK, MONTH, ["user_id"], ["likes_tenths", "replies"])
     return {"24h": daily, "7d": weekly, "30d": monthly}
