@@ -7,14 +7,19 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings applied to sessions this package creates. The decoder needs
-# duplicate JSON keys to keep their last value; everything else is standard
-# adaptive execution with skew handling.
+# duplicate JSON keys to keep their last value; the rest is adaptive execution
+# with skew handling and a disk-backed state store for streams.
 ENGINE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Stream state (windows held for the watermark delay) lives off-heap and
+    # spills to local disk, checkpointed incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

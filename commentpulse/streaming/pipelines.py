@@ -47,6 +47,23 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def ranked_entries(ranked: DataFrame, item, value) -> DataFrame:
+    """Ranked rows as ``size, ts, position, item, value`` (no padding)."""
+    return ranked.select("size", epoch_millis(WINDOW).alias("ts"), F.col("rank").cast("int").alias("position"),
+                         item.alias("item"), value.cast("double").alias("value"))
+
+
+def ranked_results(spark: SparkSession, root: str) -> DataFrame:
+    return read_results(spark, f"{root}/ranked").select("size", "ts", "position", "item", "value")
+
+
 def windowed_article_counts(comments: DataFrame, delay: str, size: int = HOUR) -> DataFrame:
     """Streaming rows per (window, article_id); null article ids are counted out, not filtered."""
     g = (with_event_time(comments, delay)
@@ -83,12 +100,13 @@ def start_article_pipeline(comments: DataFrame, root: str, checkpoint: str, dela
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         closed = store.add_batch(batch, batch_id)
-        parts = [articles.wide_top_articles(articles.ranked_articles(df)).withColumn("size", F.lit(size))
-                 for size, df in closed.items()]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        write_batch_results(out, results, batch_id)
+        ranked = _union([articles.ranked_articles(df).withColumn("size", F.lit(size))
+                         for size, df in closed.items()]).persist()
+        write_batch_results(ranked_entries(ranked, F.col("article_id"), F.col("n")), f"{root}/ranked", batch_id)
+        wide = [articles.wide_top_articles(ranked.filter(F.col("size") == size)).withColumn("size", F.lit(size))
+                for size in closed]
+        write_batch_results(_union(wide), results, batch_id)
+        ranked.unpersist()
         store.release(closed)
 
     hourly = windowed_article_counts(comments, delay, HOUR)
@@ -205,12 +223,14 @@ def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         facts = batch.persist()
         closed = store.add_batch(daily_scores_from_facts(spark, facts, index_path), batch_id)
-        parts = [users.wide_top_users(users.ranked_users(df)).withColumn("size", F.lit(size))
-                 for size, df in closed.items()]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        write_batch_results(out, results, batch_id)
+        ranked = _union([users.ranked_users(df).withColumn("size", F.lit(size))
+                         for size, df in closed.items()]).persist()
+        write_batch_results(ranked_entries(ranked, F.col("user_id").cast("string"), F.col("rating")),
+                            f"{root}/ranked", batch_id)
+        wide = [users.wide_top_users(ranked.filter(F.col("size") == size)).withColumn("size", F.lit(size))
+                for size in closed]
+        write_batch_results(_union(wide), results, batch_id)
+        ranked.unpersist()
         store.release(closed)
         facts.unpersist()
 
