@@ -30,6 +30,7 @@ from commentpulse.plans import articles, users
 from commentpulse.plans.histograms import HISTOGRAM_COLUMNS
 from commentpulse.sources import index_table
 from commentpulse.sources.ingest import DECODED_COLUMNS, decode_messages
+from commentpulse.sources.sinks import write_json_lines
 from commentpulse.streaming.cascade import Level, WindowStore, read_results, write_batch_results
 
 
@@ -60,6 +61,16 @@ def ranked_entries(ranked: DataFrame, item, value) -> DataFrame:
                          item.alias("item"), value.cast("double").alias("value"))
 
 
+def write_json_batch(wide_by_size: dict[str, DataFrame], names: dict[str, str] | None, json_dir: str | None,
+                     batch_id: int) -> None:
+    """Each closed result's wide rows as JSON lines in ``json_dir/<result name>/batch=<id>``."""
+    if not json_dir or not names:
+        return
+    for size, wide in wide_by_size.items():
+        if size in names:
+            write_json_lines(wide.drop("size"), f"{json_dir}/{names[size]}/batch={batch_id}")
+
+
 def ranked_results(spark: SparkSession, root: str) -> DataFrame:
     return read_results(spark, f"{root}/ranked").select("size", "ts", "position", "item", "value")
 
@@ -93,7 +104,9 @@ def article_levels() -> list[Level]:
 
 
 def start_article_pipeline(comments: DataFrame, root: str, checkpoint: str, delay: str,
-                           available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+                           available_now: bool = True, interval: str | None = None,
+                           json_dir: str | None = None, names: dict[str, str] | None = None) -> StreamingQuery:
+    """Top articles per hour, day and week; optionally JSON lines per result name in ``json_dir``."""
     spark = comments.sparkSession
     store = WindowStore(spark, root, article_levels(), ["article_id"])
     results = f"{root}/results"
@@ -103,9 +116,10 @@ def start_article_pipeline(comments: DataFrame, root: str, checkpoint: str, dela
         ranked = _union([articles.ranked_articles(df).withColumn("size", F.lit(size))
                          for size, df in closed.items()]).persist()
         write_batch_results(ranked_entries(ranked, F.col("article_id"), F.col("n")), f"{root}/ranked", batch_id)
-        wide = [articles.wide_top_articles(ranked.filter(F.col("size") == size)).withColumn("size", F.lit(size))
-                for size in closed]
-        write_batch_results(_union(wide), results, batch_id)
+        wide = {size: articles.wide_top_articles(ranked.filter(F.col("size") == size)).withColumn("size", F.lit(size))
+                for size in closed}
+        write_batch_results(_union(list(wide.values())), results, batch_id)
+        write_json_batch(wide, names, json_dir, batch_id)
         ranked.unpersist()
         store.release(closed)
 
@@ -143,7 +157,9 @@ def histogram_levels() -> list[Level]:
 
 
 def start_histogram_pipeline(comments: DataFrame, root: str, checkpoint: str, delay: str,
-                             available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+                             available_now: bool = True, interval: str | None = None,
+                             json_dir: str | None = None, names: dict[str, str] | None = None) -> StreamingQuery:
+    """Slot histograms per day, week and whole-week 30 days; optionally JSON lines per result name."""
     spark = comments.sparkSession
     store = WindowStore(spark, root, histogram_levels(), [])
     results = f"{root}/results"
@@ -152,11 +168,9 @@ def start_histogram_pipeline(comments: DataFrame, root: str, checkpoint: str, de
         days = (batch.filter(F.col("direct") > 0)
                      .select(WINDOW, epoch_millis(WINDOW).alias("ts"), *SLOT_COLUMNS))
         closed = store.add_batch(days, batch_id)
-        parts = [df.select(F.lit(size).alias("size"), *HISTOGRAM_COLUMNS) for size, df in closed.items()]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        write_batch_results(out, results, batch_id)
+        wide = {size: df.select(F.lit(size).alias("size"), *HISTOGRAM_COLUMNS) for size, df in closed.items()}
+        write_batch_results(_union(list(wide.values())), results, batch_id)
+        write_json_batch(wide, names, json_dir, batch_id)
         store.release(closed)
 
     w = (daily_histogram_stream(comments, delay).writeStream.outputMode("append")
@@ -211,7 +225,9 @@ def daily_scores_from_facts(spark: SparkSession, facts: DataFrame, index_path: s
 
 def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay: str,
                         snapshot: DataFrame | None = None, available_now: bool = True,
-                        interval: str | None = None) -> StreamingQuery:
+                        interval: str | None = None, json_dir: str | None = None,
+                        names: dict[str, str] | None = None) -> StreamingQuery:
+    """Top users per day, week and whole-week 30 days, with the author index kept as a table."""
     spark = comments.sparkSession
     index_path = f"{root}/index"
     if not index_table.exists(spark, index_path):
@@ -227,9 +243,10 @@ def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay:
                          for size, df in closed.items()]).persist()
         write_batch_results(ranked_entries(ranked, F.col("user_id").cast("string"), F.col("rating")),
                             f"{root}/ranked", batch_id)
-        wide = [users.wide_top_users(ranked.filter(F.col("size") == size)).withColumn("size", F.lit(size))
-                for size in closed]
-        write_batch_results(_union(wide), results, batch_id)
+        wide = {size: users.wide_top_users(ranked.filter(F.col("size") == size)).withColumn("size", F.lit(size))
+                for size in closed}
+        write_batch_results(_union(list(wide.values())), results, batch_id)
+        write_json_batch(wide, names, json_dir, batch_id)
         ranked.unpersist()
         store.release(closed)
         facts.unpersist()
@@ -268,3 +285,10 @@ def start_author_index(comments: DataFrame, index_path: str, checkpoint: str,
     w = (comments.select("comment_id", "create_date", "user_id").writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(on_batch))
     return _trigger(w, available_now, interval).start()
+
+
+def stage_rates(query: StreamingQuery) -> list[dict]:
+    """Rows read and rows per second of each finished micro-batch of a query."""
+    return [{"batch": p["batchId"], "rows": p["numInputRows"],
+             "input_per_sec": p.get("inputRowsPerSecond"), "processed_per_sec": p.get("processedRowsPerSecond")}
+            for p in query.recentProgress]
