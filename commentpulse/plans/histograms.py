@@ -93,8 +93,6 @@ def comment_time_slots(spark: SparkSession, data_dir: str) -> DataFrame:
                     day_slot("create_date").alias("slot"))
 
 
-__all__ = ["SLOT_COLUMNS"]
-
 
 # DuckDB statements of the same results over views named after the tables.
 

@@ -25,7 +25,7 @@ def comment(comment_id, time, article_id, user_id, depth, in_reply_to, recommend
     }
 
 
-# Fourteen comments covering window edges, ties, the editors' bonus, replies to
+# Fourteen comments, made up for the tests, covering window edges, ties, the editors' bonus, replies to
 # earlier days, an orphan reply and a week that straddles a 30-day boundary.
 GOLDEN = [
     comment(1, "2018-01-01 00:10:00", "A", 1, 1, 0, 10, True),

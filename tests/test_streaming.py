@@ -12,6 +12,7 @@ END = 200 * 86400
 
 
 def at(t, cid=None):
+    """A made-up direct comment on article A at epoch second ``t``."""
     return comment(cid or t, t, "A", 1, 1, 0, 0, False)
 
 
