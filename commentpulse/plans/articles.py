@@ -54,6 +54,11 @@ def wide_top_articles(ranked: DataFrame, k: int = TOP_ARTICLES) -> DataFrame:
     return stamp(wide).select(*WIDE_COLUMNS)
 
 
+def top_articles_window(comments: DataFrame, size: int) -> DataFrame:
+    """Single-window form at any size in seconds: counts of the window itself, ranked and widened."""
+    return wide_top_articles(ranked_articles(article_counts(comments, size)))
+
+
 def top_articles_of(comments: DataFrame, size: str) -> DataFrame:
     """Top articles for one size: '1h', '24h', '7d' roll up; '30d' counts directly."""
     if size == "30d":
@@ -85,6 +90,11 @@ def top_articles_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_articles_of(article_comments(spark, data_dir), "30d")
 
 
+def top_articles_6h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three articles per six-hour window (00-06, 06-12, 12-18, 18-24 UTC)."""
+    return top_articles_window(article_comments(spark, data_dir), 6 * HOUR)
+
+
 def hourly_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per article and hour, stamped with the window start (ms)."""
     counts = article_counts(article_comments(spark, data_dir), HOUR)
@@ -145,6 +155,7 @@ HOURLY_TOP_ARTICLES_SQL = TOP_ARTICLES_SQL.format(size=HOUR)
 DAILY_TOP_ARTICLES_SQL = TOP_ARTICLES_SQL.format(size=DAY)
 WEEKLY_TOP_ARTICLES_SQL = TOP_ARTICLES_SQL.format(size=WEEK)
 THIRTY_DAY_TOP_ARTICLES_SQL = TOP_ARTICLES_SQL.format(size=MONTH)
+SIX_HOUR_TOP_ARTICLES_SQL = TOP_ARTICLES_SQL.format(size=6 * HOUR)
 
 HOURLY_ARTICLE_COUNTS_SQL = """
 SELECT ((create_date - create_date % 3600) * 1000)::BIGINT AS ts, article_id, count(*)::BIGINT AS n
