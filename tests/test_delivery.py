@@ -8,7 +8,7 @@ from commentpulse.plans import articles, delivery, histograms, jobs, upsert, use
 from commentpulse.sources.ingest import decoded_comments
 from commentpulse.sources.tables import comment_messages
 from fixture_tables import GOLDEN, comment, write_tables
-from oracle import assert_same, duckdb_frame
+from oracle import duckdb_frame
 
 
 def test_export_reads_back_as_the_wide_rows(spark, data_root):
