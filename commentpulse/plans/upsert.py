@@ -40,7 +40,7 @@ def _overwrite(df: DataFrame, path: str, partitions: list[str]) -> None:
 def apply_slice(spark: SparkSession, store: str, day_comments: DataFrame, day: int) -> None:
     """Fold the comments created on ``day`` (epoch s of its start) into the store."""
     index_path, scores_path, results_path = f"{store}/index", f"{store}/scores", f"{store}/results"
-    index_table.upsert_comments(spark, index_path, day_comments)
+    index_table.upsert_comments(spark, index_path, day_comments, days=[day])
     facts = index_table.read_index(spark, index_path)
     daily = users.window_scores(day_comments, None, DAY, "all", "sum", candidates=facts)
     _overwrite(daily.select("window_start", "user_id", "likes_tenths", "replies")
