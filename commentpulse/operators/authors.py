@@ -37,7 +37,13 @@ def snapshot_facts(authors: DataFrame) -> DataFrame:
 
 
 def author_candidates(comments: DataFrame, snapshot: DataFrame | None) -> DataFrame:
-    facts = author_facts(comments)
+    """Every version of every comment, plus the snapshot, as lookup candidates.
+
+    Not de-duplicated: the lookup keeps the best candidate per (window, parent)
+    with a maximum, which repeated candidates cannot change, and skipping the
+    de-duplication saves a shuffle of an input-sized table.
+    """
+    facts = comments.select("comment_id", "create_date", "user_id")
     if snapshot is not None:
         facts = facts.unionByName(snapshot_facts(snapshot))
     return facts
