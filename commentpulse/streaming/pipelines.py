@@ -9,7 +9,8 @@ filtering, so every record still advances event time.
 
 Coarser windows, rankings and the author lookup run in ``foreachBatch`` on
 the closed windows (``streaming.cascade``), with batch DataFrame operators;
-their outputs are partitioned by batch id, so replays are harmless.
+their outputs are partitioned by batch id, so replays are harmless. A
+micro-batch that closes no window does nothing (no index scan, no writes).
 Checkpoint folders and output folders are parameters.
 """
 
@@ -112,6 +113,8 @@ def start_article_pipeline(comments: DataFrame, root: str, checkpoint: str, dela
     results = f"{root}/results"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         closed = store.add_batch(batch, batch_id)
         ranked = _union([articles.ranked_articles(df).withColumn("size", F.lit(size))
                          for size, df in closed.items()]).persist()
@@ -165,6 +168,8 @@ def start_histogram_pipeline(comments: DataFrame, root: str, checkpoint: str, de
     results = f"{root}/results"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         days = (batch.filter(F.col("direct") > 0)
                      .select(WINDOW, epoch_millis(WINDOW).alias("ts"), *SLOT_COLUMNS))
         closed = store.add_batch(days, batch_id)
@@ -237,6 +242,8 @@ def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay:
     results = f"{root}/results"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         facts = batch.persist()
         closed = store.add_batch(daily_scores_from_facts(spark, facts, index_path), batch_id)
         ranked = _union([users.ranked_users(df).withColumn("size", F.lit(size))
@@ -280,6 +287,8 @@ def start_author_index(comments: DataFrame, index_path: str, checkpoint: str,
                                  else spark.createDataFrame([], "comment_id BIGINT, user_id BIGINT"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         index_table.upsert_comments(spark, index_path, batch)
 
     w = (comments.select("comment_id", "create_date", "user_id").writeStream
