@@ -90,3 +90,20 @@ def test_cascades_equal_batch_across_a_restart(spark, scratch):
     got_u = sorted(P.user_results(spark, f"{scratch}/u").filter(keep).collect())
     assert got_u == _batch_union(spark, folder, [("24h", users.top_users_24h), ("7d", users.top_users_7d),
                                                  ("30d", users.top_users_30d)])
+
+
+def test_window_store_replay_changes_nothing(spark, scratch):
+    from commentpulse.streaming.cascade import WindowStore
+
+    store = WindowStore(spark, f"{scratch}/store", P.article_levels(), ["article_id"])
+    hours = lambda rows: spark.createDataFrame(rows, "window_start BIGINT, article_id STRING, n BIGINT")
+    store.add_batch(hours([(0, "a", 2), (3600, "b", 1)]), 0)
+    store.add_batch(hours([(86400, "a", 5), (90000, "a", 1)]), 1)
+
+    def levels():
+        return {name: sorted(store.read_level(name).collect()) for name in ("1h", "24h")}
+
+    before = levels()
+    assert [tuple(r) for r in before["24h"]] == [(0, "a", 2), (0, "b", 1)]
+    store.add_batch(hours([(86400, "a", 5), (90000, "a", 1)]), 1)
+    assert levels() == before
