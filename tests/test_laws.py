@@ -64,3 +64,22 @@ def test_weighted_likes_never_below_recommendations(spark, data_root):
         "recommendations", tenths_to_double(likes_tenths()).alias("likes"))
     assert rows.filter((F.col("recommendations") >= 0) & (F.col("likes") < F.col("recommendations"))).count() == 0
     assert rows.filter((F.col("recommendations") == 0) & (F.col("likes") != 0.0)).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    queries = (users.top_users_24h, histograms.comment_histogram_30d, articles.top_articles_7d)
+
+    def run():
+        out = [sorted(q(spark, d).collect()) for q in queries]
+        slots = histograms.comment_time_slots(spark, d).select("comment_id", F.unix_micros("event_time"), "slot")
+        return out + [sorted(slots.collect())]
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
