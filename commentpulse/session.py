@@ -21,9 +21,20 @@ ENGINE_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
+    # Let adaptive execution coalesce the partitions of persisted intermediates.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
+def adaptive_caches(spark: SparkSession) -> None:
+    """Allow adaptive execution to re-partition persisted plans.
+
+    Persisted intermediates here are small aggregates (windows x keys); without
+    this they keep the full shuffle partition count, mostly empty.
+    """
+    spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+
+
 def get_session(master: str | None = None, app: str = "commentpulse",
                 shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     b = SparkSession.builder.appName(app)
