@@ -55,6 +55,26 @@ def sequences(texts: list[bytes]) -> np.ndarray:
     return out[counts[DEPTH:]]
 
 
+def in_parts(texts: list[bytes], size: int = 4_000_000):
+    """The texts in consecutive lists of about ``size`` bytes; bounds what the arrays made of them take."""
+    part, held = [], 0
+    for text in texts:
+        part.append(text)
+        held += len(text)
+        if held >= size:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
+
+
+def counted_sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct byte sequences of the texts, and how often each occurs."""
+    parts = [np.unique(sequences(part), return_counts=True) for part in in_parts(texts)]
+    keys, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in parts)]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([np.zeros(0), *(n for _, n in parts)]), len(keys)).astype(np.int64)
+
+
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x > 0, by Stirling's series at x + 8."""
     y = x + 8
@@ -155,8 +175,8 @@ def _inventory(batches):
             [pa.array(np.full(len(words) + len(unknown), current), pa.int64()), pa.array([*words, *unknown], pa.binary()),
              pa.nulls(len(words) + len(unknown), pa.int64()), pa.array([*words.values(), *[0] * len(unknown)], pa.int64())],
             ["block", "word", "bytes", "n"])
-        keys, n = np.unique(sequences(learn), return_counts=True) if learn else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        unseen = np.setdiff1d(np.unique(sequences(rest)), keys) if rest else np.zeros(0, np.uint64)
+        keys, n = counted_sequences(learn)
+        unseen = np.setdiff1d(counted_sequences(rest)[0], keys, assume_unique=True)
         keys, n = np.append(keys, unseen), np.append(n, np.zeros(len(unseen), np.int64))
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), current), pa.int64()), pa.nulls(len(keys), pa.binary()),
                                           pa.array(keys.view(np.int64)), pa.array(n, pa.int64())], ["block", "word", "bytes", "n"])
@@ -227,16 +247,22 @@ class _BlockScorer:
         self.keys.append(keys.column("bytes").to_numpy())
         self.values.append(keys.column("value").to_numpy())
 
-    def score(self, text: bytes) -> tuple[int, int, float, float]:
+    def score(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Number of tokens, known tokens, baseline score, model score and bytes of each text."""
         if self.index is None:
-            self.index, self.value = pd.Index(np.concatenate(self.keys)), np.concatenate(self.values)
-        text = text.lower()
-        tokens = text.split()
-        tokens.append(END_WORD)
-        counts = np.array([self.words[t] for t in tokens])
-        at = self.index.get_indexer(sequences([text]).view(np.int64))
-        return (len(tokens), int((counts > 0).sum()), float(np.log10(counts + 1).sum() - len(tokens) * self.per_token),
-                float(self.value[at].sum()))
+            # A block whose texts lie in several files has some entries twice.
+            keys, first = np.unique(np.concatenate(self.keys), return_index=True)
+            self.index, self.value = pd.Index(keys), np.concatenate(self.values)[first]
+        texts = [t.lower() for t in texts]
+        tokens = [t.split() for t in texts]
+        lengths = np.array([len(t) + 1 for t in tokens])
+        counts = np.array([self.words[w] for t in tokens for w in (*t, END_WORD)])
+        starts = np.cumsum(lengths) - lengths
+        values = self.value[self.index.get_indexer(sequences(texts).view(np.int64))]
+        sizes = np.array([len(t) + 1 for t in texts])
+        return [lengths, np.add.reduceat(counts > 0, starts, dtype=np.int64),
+                np.add.reduceat(np.log10(counts + 1), starts) - lengths * self.per_token,
+                np.add.reduceat(values, np.cumsum(sizes) - sizes), sizes]
 
 
 def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
@@ -281,12 +307,11 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
                 if not is_text[a]:
                     scorer.learn(part)
                     continue
-                texts = part.column("text").to_pylist()
-                n_tokens, known, base, own = zip(*map(scorer.score, texts))
+                found = [scorer.score(texts) for texts in in_parts(part.column("text").to_pylist())]
+                n_tokens, known, base, own, size = (pa.array(np.concatenate(c)) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("learned"), pa.array(n_tokens, pa.int64()), pa.array(known, pa.int64()),
-                     pa.array([train_tokens] * len(texts), pa.int64()), pa.array(base), pa.array(own),
-                     pa.array([len(t) + 1 for t in texts], pa.int64())],
+                    [part.column("doc_id"), part.column("learned"), n_tokens, known,
+                     pa.array(np.full(len(part), train_tokens), pa.int64()), base, own, size],
                     ["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes"])
 
     # The entries of a block come first, then its texts.
