@@ -21,14 +21,14 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commentpulse.llm.frames import landed, type_of
 from commentpulse.llm.quality import id_share
 
-DEPTH = 5  # context bytes
+DEPTH = 4  # context bytes
 TOP = 2  # context bytes that name the subtrees computed apart
 BLOCK_DOCS = 8192
 TREE_SEQUENCES = 500_000  # mean number of byte sequences a task builds trees of
@@ -200,9 +200,8 @@ def _inventory(batches):
         yield from report()
 
 
-def _sequence_scores(inventory: DataFrame) -> DataFrame:
-    """``(bytes, value)``: log10 probability of each distinct byte sequence's last byte."""
-    totals = landed(inventory.filter("bytes is not null").groupBy("bytes").agg(F.sum("n").alias("n")), "byte-sequences")
+def _sequence_scores(totals: DataFrame) -> DataFrame:
+    """``(bytes, value)`` of ``totals (bytes, n)``: log10 probability of each byte sequence's last byte."""
     parts = totals.count() // TREE_SEQUENCES + 1
 
     def weigh(table: pa.Table) -> pa.Table:
@@ -279,15 +278,17 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     """
     rows = docs.select(_block(docs).alias("block"), "doc_id", F.coalesce(learned, F.lit(True)).alias("learned"),
                        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    inventory = landed(rows.select("block", "learned", "text").mapInArrow(
-        _inventory, "block long, word binary, bytes long, n long"), "text-inventory")
-    words = inventory.filter("word is not null")
-    totals = words.groupBy("word").agg(F.sum("n").alias("value"))
-    size = totals.agg(F.coalesce(F.sum("value"), F.lit(0)).alias("n"), F.count_if(F.col("value") > 0).alias("v")).first()
-    entries = words.select("block", "word").join(totals, "word").select(
-        "block", "word", F.lit(None).cast("long").alias("bytes"), F.col("value").cast("double")).unionByName(
-        inventory.filter("bytes is not null").select("block", "bytes").join(_sequence_scores(inventory), "bytes").select(
-            "block", F.lit(None).cast("binary").alias("word"), "bytes", "value"))
+    # A word or byte sequence has a row for each block that holds it; all get its count in the corpus.
+    same = Window.partitionBy("word", "bytes")
+    counted = landed(
+        rows.select("block", "learned", "text").mapInArrow(_inventory, "block long, word binary, bytes long, n long")
+        .withColumn("first", F.row_number().over(same.orderBy("block")) == 1).withColumn("n", F.sum("n").over(same)),
+        "text-inventory")
+    words, byte_rows = counted.filter("word is not null"), counted.filter("bytes is not null")
+    size = words.filter("first").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
+    scores = _sequence_scores(byte_rows.filter("first").select("bytes", "n"))
+    entries = words.select("block", "word", F.col("n").cast("double").alias("value")).unionByName(
+        byte_rows.select("block", "bytes").join(scores, "bytes"), allowMissingColumns=True)
     scorer_columns = ["block", "is_text", "word", "bytes", "value", "doc_id", "learned", "text"]
     both = entries.withColumn("is_text", F.lit(False)).unionByName(
         rows.withColumn("is_text", F.lit(True)), allowMissingColumns=True).select(scorer_columns)
