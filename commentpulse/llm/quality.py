@@ -24,7 +24,7 @@ from commentpulse.llm.frames import type_of
 BUCKETS = 1 << 18
 DIMENSION = 8
 SAMPLE_DOCS = 8000  # labelled documents to learn from, chosen by a hash of their id
-EPOCHS = 8
+STEPS = 64_000  # gradient steps, one document each
 RATE = 0.5
 CACHED_WORDS = 300_000
 
@@ -53,8 +53,9 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
     rng = np.random.default_rng(1)
     vectors = rng.uniform(-1 / DIMENSION, 1 / DIMENSION, (BUCKETS, DIMENSION)).astype(np.float32)
     layer, bias = np.zeros((2, DIMENSION), np.float32), np.zeros(2, np.float32)
-    steps = EPOCHS * len(examples)
-    for step, i in enumerate(i for _ in range(EPOCHS) for i in rng.permutation(len(examples))):
+    epochs = -(-STEPS // max(1, len(examples)))
+    steps = epochs * len(examples)
+    for step, i in enumerate(i for _ in range(epochs) for i in rng.permutation(len(examples))):
         ids, shares, label = examples[i]
         mean = shares @ vectors[ids]
         logits = layer @ mean + bias

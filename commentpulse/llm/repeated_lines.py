@@ -109,15 +109,18 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     count as one document and are changed alike. A column ``removed_lines`` that
     exists already is replaced.
     """
-    keyed = docs.drop("removed_lines", "row_key").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    columns = [c for c in docs.columns if c != "removed_lines"]
+    # The other columns travel in a struct, whatever their names.
+    keyed = docs.select("doc_id", "text", F.struct(*columns).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
     rows = keyed.filter("doc_id is not null and text is not null").select("doc_id", "row_key", "text")
     cuts = later_copies(rows, min_words).groupBy("doc_id", "row_key").agg(F.collect_set("line").alias("cut"))
     lines = F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(i.alias("i"), x.alias("x")))
     kept = F.filter(lines, lambda s: ~F.array_contains("cut", s.i))
-    joined = keyed.join(cuts, ["doc_id", "row_key"], "left")
-    text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda s: s.x), "\n"))
-    return joined.withColumn("text", text).withColumn("removed_lines", F.when(F.col("cut").isNull(), 0).otherwise(F.size("cut"))).select(
-        *[c for c in keyed.columns if c != "row_key"], "removed_lines")
+    whole = F.col("cut").isNull()
+    text = F.when(whole, F.col("text")).otherwise(F.array_join(F.transform(kept, lambda s: s.x), "\n"))
+    return keyed.join(cuts, ["doc_id", "row_key"], "left").select(
+        *(text.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in columns),
+        F.when(whole, 0).otherwise(F.size("cut")).alias("removed_lines"))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
