@@ -49,6 +49,12 @@ def epoch_millis(seconds: str | Column) -> Column:
     return as_col(seconds) * F.lit(1000).cast("bigint")
 
 
+def has_window(seconds: str | Column) -> Column:
+    """Whether the windows around an instant have a start that fits BIGINT milliseconds."""
+    limit = 2 ** 63 // 1000 - 2 * MONTH
+    return as_col(seconds).between(-limit, limit)
+
+
 def event_time(seconds: str | Column) -> Column:
     """The instant ``seconds`` after 1970-01-01 00:00:00 UTC, as a TIMESTAMP."""
     return F.timestamp_seconds(as_col(seconds))

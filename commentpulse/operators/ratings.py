@@ -22,7 +22,7 @@ def likes_with_replies(likes: DataFrame, replies: DataFrame) -> DataFrame:
     """
     return (likes.join(replies, [WINDOW, "user_id"], "full_outer")
                  .select(WINDOW, "user_id",
-                         F.coalesce("likes_tenths", F.lit(0).cast("bigint")).alias("likes_tenths"),
+                         F.coalesce("likes_tenths", F.lit(0.0)).alias("likes_tenths"),
                          F.coalesce("replies", F.lit(0).cast("bigint")).alias("replies")))
 
 

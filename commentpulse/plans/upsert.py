@@ -3,7 +3,7 @@
 Each daily slice of comments, taken in order, is folded into three stores
 under one folder, each partitioned so a slice rewrites only what it touches:
 
-* ``index``: the author index (facts by creation day, ``sources.index_table``);
+* ``index``: the author index (``sources.index_table``, a batch per slice);
 * ``scores``: per-user daily scores (likes in tenths, replies received with
   parents visible by the day's end), partitioned by day;
 * ``results``: the wide top-ten rows, partitioned by ``size`` and ``ts``.
@@ -29,6 +29,7 @@ from commentpulse.session import shared_dir
 from commentpulse.sources import index_table
 from commentpulse.sources.tables import article_comments, comment_authors
 
+SLICE_FILES = 8  # tasks that write one day of comments, whatever its share of the table
 RESULT_SIZES = ("24h", "7d", "30d")
 
 
@@ -40,7 +41,7 @@ def _overwrite(df: DataFrame, path: str, partitions: list[str]) -> None:
 def apply_slice(spark: SparkSession, store: str, day_comments: DataFrame, day: int) -> None:
     """Fold the comments created on ``day`` (epoch s of its start) into the store."""
     index_path, scores_path, results_path = f"{store}/index", f"{store}/scores", f"{store}/results"
-    index_table.upsert_comments(spark, index_path, day_comments, days=[day])
+    index_table.add_comments(index_path, day_comments, f"day-{day}")
     facts = index_table.read_index(spark, index_path)
     daily = users.window_scores(day_comments, None, DAY, "all", "sum", candidates=facts)
     _overwrite(daily.select("window_start", "user_id", "likes_tenths", "replies")
@@ -84,9 +85,15 @@ def slice_days(comments: DataFrame) -> list[int]:
 
 def run_daily_upsert(spark: SparkSession, comments: DataFrame, snapshot: DataFrame, store: str) -> DataFrame:
     start_store(spark, store, snapshot)
-    for day in slice_days(comments):
-        day_comments = comments.filter((F.col("create_date") >= F.lit(day)) & (F.col("create_date") < F.lit(day + DAY)))
-        apply_slice(spark, store, day_comments, day)
+    # Landed once by day, so that each slice reads only its own partition.
+    landed = f"{store}/comments"
+    (comments.select("comment_id", "create_date", "user_id", "depth", "in_reply_to", "recommendations", "editors_selection")
+             .withColumn("day", window_start("create_date", DAY))
+             .repartition("day", F.pmod(F.xxhash64("comment_id"), F.lit(SLICE_FILES)))
+             .write.partitionBy("day").parquet(landed))
+    by_day = spark.read.parquet(landed)
+    for day in slice_days(by_day):
+        apply_slice(spark, store, by_day.filter(F.col("day") == F.lit(day)).drop("day"), day)
     return read_results(spark, store)
 
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentpulse.functions.scoring import likes_tenths, tenths_to_double
+from commentpulse.functions.scoring import tenths_to_double, weighted
 from commentpulse.functions.time import DAY, MONTH, WEEK
 from commentpulse.operators.authors import author_candidates, reply_counts, replies_received, resolve_parents
 from commentpulse.operators.filters import replies, top_level_comments
@@ -136,7 +136,7 @@ def top_users_24h_top_level_first_parent(spark: SparkSession, data_dir: str) ->
 def weighted_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment row with its likes weighted by the editors' pick bonus."""
     c = article_comments(spark, data_dir)
-    return c.select("comment_id", "user_id", tenths_to_double(likes_tenths()).alias("likes"))
+    return c.select("comment_id", "user_id", weighted().alias("likes"))
 
 
 def daily_user_likes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,13 +49,23 @@ def get_session(master: str | None = None, app: str = "commentpulse",
     return b.getOrCreate()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark reads."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs keep checkpoints, landed tables and result folders under it. Only when
-    the session names none (a local run) is a fresh local folder made and set.
+    the session names none and runs on this machine alone is a fresh local folder
+    made and set; on a cluster the setting is required.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not d and not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not d:
         d = tempfile.mkdtemp(prefix="commentpulse-")
         spark.conf.set("spark.checkpoint.dir", d)
