@@ -16,9 +16,12 @@ Checkpoint folders and output folders are parameters.
 
 from __future__ import annotations
 
+import time
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from commentpulse.functions.scoring import likes_tenths
 from commentpulse.functions.time import DAY, HOUR, MONTH, WEEK, day_slot, epoch_millis, epoch_seconds_of, event_time
@@ -30,13 +33,18 @@ from commentpulse.operators.windows import WINDOW
 from commentpulse.plans import articles, users
 from commentpulse.plans.histograms import HISTOGRAM_COLUMNS
 from commentpulse.sources import index_table
-from commentpulse.sources.ingest import DECODED_COLUMNS, decode_messages
-from commentpulse.sources.sinks import write_json_lines
+from commentpulse.sources.ingest import decoded_comments
+from commentpulse.sources.sinks import SinkSettings, write_json_lines, write_sinks
 from commentpulse.streaming.cascade import Level, WindowStore, read_results, write_batch_results
 
 
+LAST_TIMESTAMP = 2 ** 63 // 1_000_000 - 2 * MONTH  # epoch seconds
+
+
 def with_event_time(comments: DataFrame, delay: str) -> DataFrame:
-    return comments.withColumn("event_time", event_time("create_date")).withWatermark("event_time", delay)
+    """``event_time`` with its watermark; null, and so in no window, for times no TIMESTAMP can hold."""
+    known = F.col("create_date").between(-LAST_TIMESTAMP, LAST_TIMESTAMP)
+    return comments.withColumn("event_time", F.when(known, event_time("create_date"))).withWatermark("event_time", delay)
 
 
 def _window(size: int):
@@ -62,14 +70,20 @@ def ranked_entries(ranked: DataFrame, item, value) -> DataFrame:
                          item.alias("item"), value.cast("double").alias("value"))
 
 
-def write_json_batch(wide_by_size: dict[str, DataFrame], names: dict[str, str] | None, json_dir: str | None,
-                     batch_id: int) -> None:
-    """Each closed result's wide rows as JSON lines in ``json_dir/<result name>/batch=<id>``."""
-    if not json_dir or not names:
+def deliver_batch(wide_by_size: dict[str, DataFrame], names: dict[str, str] | None, out_dir: str | None,
+                  sinks: SinkSettings, batch_id: int) -> None:
+    """Send each closed result's wide rows to the sinks that are switched on.
+
+    Files are JSON lines in ``out_dir/<result name>/batch=<id>``; a repeated batch
+    replaces its own. Topics and the console get a repeated batch again.
+    """
+    results = {names[size]: wide.drop("size") for size, wide in wide_by_size.items() if names and size in names}
+    if not results or not out_dir:
         return
-    for size, wide in wide_by_size.items():
-        if size in names:
-            write_json_lines(wide.drop("size"), f"{json_dir}/{names[size]}/batch={batch_id}")
+    if sinks.files:
+        for name, wide in results.items():
+            write_json_lines(wide, f"{out_dir}/{name}/batch={batch_id}")
+    write_sinks(results, out_dir, replace(sinks, files=False))
 
 
 def ranked_results(spark: SparkSession, root: str) -> DataFrame:
@@ -106,14 +120,17 @@ def article_levels() -> list[Level]:
 
 def start_article_pipeline(comments: DataFrame, root: str, checkpoint: str, delay: str,
                            available_now: bool = True, interval: str | None = None,
-                           json_dir: str | None = None, names: dict[str, str] | None = None) -> StreamingQuery:
+                           json_dir: str | None = None, names: dict[str, str] | None = None,
+                           sinks: SinkSettings = SinkSettings()) -> StreamingQuery:
     """Top articles per hour, day and week; optionally JSON lines per result name in ``json_dir``."""
     spark = comments.sparkSession
     store = WindowStore(spark, root, article_levels(), ["article_id"])
     results = f"{root}/results"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # before the first look at it, which would compute its state twice
         if batch.isEmpty():
+            batch.unpersist()
             return
         closed = store.add_batch(batch, batch_id)
         ranked = _union([articles.ranked_articles(df).withColumn("size", F.lit(size))
@@ -122,9 +139,10 @@ def start_article_pipeline(comments: DataFrame, root: str, checkpoint: str, dela
         wide = {size: articles.wide_top_articles(ranked.filter(F.col("size") == size)).withColumn("size", F.lit(size))
                 for size in closed}
         write_batch_results(_union(list(wide.values())), results, batch_id)
-        write_json_batch(wide, names, json_dir, batch_id)
+        deliver_batch(wide, names, json_dir, sinks, batch_id)
         ranked.unpersist()
         store.release(closed)
+        batch.unpersist()
 
     hourly = windowed_article_counts(comments, delay, HOUR)
     w = hourly.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(on_batch)
@@ -161,22 +179,26 @@ def histogram_levels() -> list[Level]:
 
 def start_histogram_pipeline(comments: DataFrame, root: str, checkpoint: str, delay: str,
                              available_now: bool = True, interval: str | None = None,
-                             json_dir: str | None = None, names: dict[str, str] | None = None) -> StreamingQuery:
+                             json_dir: str | None = None, names: dict[str, str] | None = None,
+                           sinks: SinkSettings = SinkSettings()) -> StreamingQuery:
     """Slot histograms per day, week and whole-week 30 days; optionally JSON lines per result name."""
     spark = comments.sparkSession
     store = WindowStore(spark, root, histogram_levels(), [])
     results = f"{root}/results"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
         days = (batch.filter(F.col("direct") > 0)
                      .select(WINDOW, epoch_millis(WINDOW).alias("ts"), *SLOT_COLUMNS))
         closed = store.add_batch(days, batch_id)
         wide = {size: df.select(F.lit(size).alias("size"), *HISTOGRAM_COLUMNS) for size, df in closed.items()}
         write_batch_results(_union(list(wide.values())), results, batch_id)
-        write_json_batch(wide, names, json_dir, batch_id)
+        deliver_batch(wide, names, json_dir, sinks, batch_id)
         store.release(closed)
+        batch.unpersist()
 
     w = (daily_histogram_stream(comments, delay).writeStream.outputMode("append")
          .option("checkpointLocation", checkpoint).foreachBatch(on_batch))
@@ -195,19 +217,19 @@ def daily_fact_stream(comments: DataFrame, delay: str) -> DataFrame:
     Each comment becomes up to three tagged facts; one aggregate keyed by
     (day, kind, key, version) holds them, so all facts of a day close together.
     """
-    def fact(kind, key, version, v):
-        return F.struct(F.lit(kind).alias("kind"), key.cast("bigint").alias("key"),
-                        version.cast("bigint").alias("version"), v.cast("bigint").alias("v"))
+    def fact(kind, key, version=F.lit(0), user=F.lit(None), likes=F.lit(None)):
+        return F.struct(F.lit(kind).alias("kind"), key.cast("bigint").alias("key"), version.cast("bigint").alias("version"),
+                        user.cast("bigint").alias("user"), likes.cast("double").alias("likes"))
 
     facts = F.array(
-        fact("likes", F.col("user_id"), F.lit(0), likes_tenths()),
+        fact("likes", F.col("user_id"), likes=likes_tenths()),
         fact("author", F.col("comment_id"), F.col("create_date"), F.col("user_id")),
-        F.when(is_reply(), fact("reply", F.col("in_reply_to"), F.lit(0), F.lit(1))))
+        F.when(is_reply(), fact("reply", F.col("in_reply_to"))))
     tagged = with_event_time(comments, delay).select(
         "event_time", F.inline(F.filter(facts, lambda x: x.isNotNull())))
     g = (tagged.groupBy(_window(DAY).alias("w"), "kind", "key", "version")
-               .agg(F.sum("v").alias("total"), F.max("v").alias("top")))
-    return g.select(epoch_seconds_of("w.start").alias(WINDOW), "kind", "key", "version", "total", "top")
+               .agg(F.count("*").alias("n"), F.sum("likes").alias("likes"), F.max("user").alias("user")))
+    return g.select(epoch_seconds_of("w.start").alias(WINDOW), "kind", "key", "version", "n", "likes", "user")
 
 
 def user_levels() -> list[Level]:
@@ -215,15 +237,15 @@ def user_levels() -> list[Level]:
     return [Level("24h", DAY), Level("7d", WEEK, sums), Level("30d", MONTH, sums)]
 
 
-def daily_scores_from_facts(spark: SparkSession, facts: DataFrame, index_path: str) -> DataFrame:
-    """Upsert the batch's author facts, then score its days against the index."""
+def daily_scores_from_facts(spark: SparkSession, facts: DataFrame, index_path: str, batch_id: int) -> DataFrame:
+    """Store the batch's author facts, then score its days against the index."""
     authors = facts.filter(F.col("kind") == "author").select(
-        F.col("key").alias("comment_id"), F.col("version").alias("create_date"), F.col("top").alias("user_id"))
-    index_table.upsert_facts(spark, index_path, authors)
+        F.col("key").alias("comment_id"), F.col("version").alias("create_date"), F.col("user").alias("user_id"))
+    index_table.add_facts(index_path, authors, f"closed-{batch_id}")
     likes = facts.filter(F.col("kind") == "likes").select(WINDOW, F.col("key").alias("user_id"),
-                                                          F.col("total").alias("likes_tenths"))
+                                                          F.col("likes").alias("likes_tenths"))
     counts = facts.filter(F.col("kind") == "reply").select(WINDOW, F.col("key").alias("parent_id"),
-                                                           F.col("total").alias("n"))
+                                                           "n")
     received = replies_received(resolve_parents(counts, index_table.read_index(spark, index_path), DAY))
     return likes_with_replies(likes, received)
 
@@ -231,21 +253,21 @@ def daily_scores_from_facts(spark: SparkSession, facts: DataFrame, index_path: s
 def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay: str,
                         snapshot: DataFrame | None = None, available_now: bool = True,
                         interval: str | None = None, json_dir: str | None = None,
-                        names: dict[str, str] | None = None) -> StreamingQuery:
+                        names: dict[str, str] | None = None, sinks: SinkSettings = SinkSettings()) -> StreamingQuery:
     """Top users per day, week and whole-week 30 days, with the author index kept as a table."""
     spark = comments.sparkSession
     index_path = f"{root}/index"
     if not index_table.exists(spark, index_path):
-        index_table.create_index(spark, index_path, snapshot if snapshot is not None
-                                 else spark.createDataFrame([], "comment_id BIGINT, user_id BIGINT"))
+        index_table.create_index(spark, index_path, snapshot)
     store = WindowStore(spark, f"{root}/scores", user_levels(), ["user_id"])
     results = f"{root}/results"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         facts = batch.persist()
-        closed = store.add_batch(daily_scores_from_facts(spark, facts, index_path), batch_id)
+        if facts.isEmpty():
+            facts.unpersist()
+            return
+        closed = store.add_batch(daily_scores_from_facts(spark, facts, index_path, batch_id), batch_id)
         ranked = _union([users.ranked_users(df).withColumn("size", F.lit(size))
                          for size, df in closed.items()]).persist()
         write_batch_results(ranked_entries(ranked, F.col("user_id").cast("string"), F.col("rating")),
@@ -253,7 +275,7 @@ def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay:
         wide = {size: users.wide_top_users(ranked.filter(F.col("size") == size)).withColumn("size", F.lit(size))
                 for size in closed}
         write_batch_results(_union(list(wide.values())), results, batch_id)
-        write_json_batch(wide, names, json_dir, batch_id)
+        deliver_batch(wide, names, json_dir, sinks, batch_id)
         ranked.unpersist()
         store.release(closed)
         facts.unpersist()
@@ -272,7 +294,7 @@ def user_results(spark: SparkSession, root: str) -> DataFrame:
 def start_ingest(messages: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                  interval: str | None = None) -> StreamingQuery:
     """Append every decodable message as a typed record, exactly once."""
-    decoded = decode_messages(messages).filter("is_valid").select(*DECODED_COLUMNS, "received_at")
+    decoded = decoded_comments(messages, extra=("received_at",))
     w = decoded.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start(out)
 
@@ -283,21 +305,44 @@ def start_author_index(comments: DataFrame, index_path: str, checkpoint: str,
     """Upsert arriving comments' authors into the index table, batch by batch."""
     spark = comments.sparkSession
     if not index_table.exists(spark, index_path):
-        index_table.create_index(spark, index_path, snapshot if snapshot is not None
-                                 else spark.createDataFrame([], "comment_id BIGINT, user_id BIGINT"))
+        index_table.create_index(spark, index_path, snapshot)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        index_table.upsert_comments(spark, index_path, batch)
+        index_table.add_comments(index_path, batch, f"arrived-{batch_id}")
 
     w = (comments.select("comment_id", "create_date", "user_id").writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(on_batch))
     return _trigger(w, available_now, interval).start()
 
 
-def stage_rates(query: StreamingQuery) -> list[dict]:
-    """Rows read and rows per second of each finished micro-batch of a query."""
-    return [{"batch": p["batchId"], "rows": p["numInputRows"],
-             "input_per_sec": p.get("inputRowsPerSecond"), "processed_per_sec": p.get("processedRowsPerSecond")}
-            for p in query.recentProgress]
+class BatchRates(StreamingQueryListener):
+    """Notes rows and rows per second of every micro-batch, a few numbers each.
+
+    A query itself remembers only its latest batches. Add the listener to
+    ``spark.streams`` before the query starts.
+    """
+
+    def __init__(self) -> None:
+        self.batches: dict[tuple[str, int], dict] = {}
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        self.batches[str(p.id), p.batchId] = {
+            "batch": p.batchId, "rows": p.numInputRows, "input_per_sec": p.inputRowsPerSecond,
+            "processed_per_sec": p.processedRowsPerSecond}
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def of(self, query: StreamingQuery, patience: float = 30.0) -> list[dict]:
+        """All finished batches of a query; reports arrive shortly after their batch."""
+        last, until = (query.lastProgress or {}).get("batchId"), time.monotonic() + patience
+        while last is not None and (str(query.id), last) not in self.batches and time.monotonic() < until:
+            time.sleep(0.05)
+        return [row for (query_id, _), row in sorted(self.batches.items()) if query_id == str(query.id)]
