@@ -48,11 +48,11 @@ def encoder(ranks: bytes):
 
 
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW,
-                 end_token: int = END_TOKEN) -> DataFrame:
+                 end_token: int = END_TOKEN, id_bytes: int = 4) -> DataFrame:
     """Token ids of ``docs (doc_id, text)``, cut into pieces of at most one window.
 
     Rows: ``doc_id, start, length, ids, doc_tokens``. ``ids`` holds unsigned
-    32-bit little-endian token ids; ``start`` is the number of the document's
+    little-endian token ids of ``id_bytes`` bytes each; ``start`` is the number of the document's
     ids before the piece. A null or empty text gives one piece with the end
     token alone.
     """
@@ -64,7 +64,7 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, window: int = W
         for batch in batches:
             rows, owner, size = [], [], 0
             for i, text in enumerate(batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), end_token], dtype="<u4")
+                ids = np.array([*encode(text.as_py() or ""), end_token], dtype=f"<u{id_bytes}")
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window]
                     rows.append((start, len(piece), piece.tobytes(), len(ids)))
@@ -162,18 +162,21 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, group_pieces: int = GR
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW) -> DataFrame:
     """Packed training sequences ``sequence_id, n_tokens, ids, doc_ids``.
 
-    ``ids``: the sequence's token ids, unsigned 32-bit little-endian;
-    ``doc_ids``: the document of each piece, in order.
+    ``ids``: the sequence's token ids, unsigned little-endian, two bytes each if
+    the vocabulary allows it and four otherwise; ``doc_ids``: the document of
+    each piece, in order.
     """
-    numbered = token_pieces(docs, vocabulary, window).withColumn("piece_id", F.monotonically_increasing_id())
+    with open(vocabulary or vocabulary_file(), "rb") as f:
+        id_bytes = 2 if sum(1 for _ in f) <= 1 << 16 else 4
+    numbered = token_pieces(docs, vocabulary, window, id_bytes=id_bytes).withColumn("piece_id", F.monotonically_increasing_id())
     pieces = landed(numbered, "token-pieces")
     placed = place_pieces(pieces.select("doc_id", "start", "length", "piece_id"), window)
-    part = F.struct("offset", "length", "doc_id", F.hex("ids").alias("ids"))
+    part = F.struct("offset", "length", "doc_id", "ids")
     parts = placed.join(pieces.select("piece_id", "ids"), "piece_id").groupBy("sequence_id").agg(
         F.array_sort(F.collect_list(part)).alias("parts"))  # at most one window of tokens
     return parts.select(
         "sequence_id", F.aggregate("parts", F.lit(0).cast("long"), lambda a, p: a + p.length).alias("n_tokens"),
-        F.unhex(F.array_join(F.col("parts.ids"), "")).alias("ids"), F.col("parts.doc_id").alias("doc_ids"))
+        F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p.ids)), "")).alias("ids"), F.col("parts.doc_id").alias("doc_ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

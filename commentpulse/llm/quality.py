@@ -26,7 +26,7 @@ DIMENSION = 8
 SAMPLE_DOCS = 8000  # labelled documents to learn from, chosen by a hash of their id
 STEPS = 64_000  # gradient steps, one document each
 RATE = 0.5
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 
 
 def word_features(word: str) -> list[int]:
@@ -44,7 +44,7 @@ def document_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         if (features := known.get(word)) is None:
             features = known[word] = word_features(word)
         found += features
-    ids, counts = np.unique(np.array(found, np.int64), return_counts=True)
+    ids, counts = np.unique(np.array(found, np.int32), return_counts=True)
     return ids, (counts / max(1, len(found))).astype(np.float32)
 
 

@@ -51,10 +51,10 @@ def test_sequences_have_no_gaps_and_little_padding(table):
 
 def test_sequences_hold_every_token_once(table, tokenizer):
     sequences = pack_documents(table(ROWS, "doc_id long, text string")).collect()
-    ids = np.concatenate([np.frombuffer(s.ids, "<u4") for s in sequences])
+    ids = np.concatenate([np.frombuffer(s.ids, "<u2") for s in sequences])
     want = np.concatenate([[*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for _, t in ROWS])
     assert sorted(ids) == sorted(want)
-    assert all(s.n_tokens * 4 == len(s.ids) for s in sequences)
+    assert all(s.n_tokens * 2 == len(s.ids) for s in sequences)
 
 
 def test_empty_table(table):
