@@ -4,9 +4,12 @@
     python -m commentpulse top-articles --data ... --out ... --console
     python -m commentpulse top-users --data ... --out ... --topics --servers host:9092
 
+    python -m commentpulse all --data ... --out ... --follow "1 minute" --delay "21 days"
+
 ``all`` writes the nine results; the single-query jobs write three each.
 Result folders go to ``<out>/results/<result name>``; files are on by default,
-topics and console off.
+topics and console off. With ``--follow`` the job runs on as a stream, over message
+files that arrive in the data folder, or over ``--from-topic`` of ``--servers``.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from commentpulse.plans.jobs import GROUPS, run_job
 from commentpulse.session import get_session
 from commentpulse.sources.sinks import TOPIC_TEMPLATE, SinkSettings
 from commentpulse.sources.tables import comment_authors, comment_messages
+from commentpulse.streaming.jobs import start_results_job
+from commentpulse.streaming.sources import kafka_message_stream, message_file_stream
 
 JOB_GROUPS = {"all": GROUPS, "top-articles": ("articles",), "comments-count": ("histograms",),
               "top-users": ("users",)}
@@ -31,6 +36,9 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--topics", action="store_true")
     ap.add_argument("--console", action="store_true")
     ap.add_argument("--servers")
+    ap.add_argument("--follow", metavar="INTERVAL", help="run as a stream with this trigger interval")
+    ap.add_argument("--from-topic", help="read the stream from this topic instead of files")
+    ap.add_argument("--delay", default="21 days", help="how late comments of a stream may arrive")
     ap.add_argument("--topic-template", default=TOPIC_TEMPLATE)
     args = ap.parse_args(argv)
     spark = get_session()
@@ -38,6 +46,12 @@ def main(argv: list[str] | None = None) -> None:
     authors = comment_authors(spark, args.data) if "users" in groups else None
     sinks = SinkSettings(files=not args.no_files, topics=args.topics, console=args.console,
                          topic_template=args.topic_template, servers=args.servers)
+    if args.follow:
+        messages = (kafka_message_stream(spark, args.servers, args.from_topic) if args.from_topic
+                    else message_file_stream(spark, f"{args.data}/comment_messages.parquet"))
+        start_results_job(messages, authors, args.out, args.delay, groups, sinks, args.follow)
+        spark.streams.awaitAnyTermination()
+        return
     run_job(spark, comment_messages(spark, args.data), authors, args.out, groups, sinks).count()
 
 

@@ -245,7 +245,7 @@ THIRTY_DAY_TOP_LEVEL_TOP_USERS_SQL = single_window_top_users_sql(MONTH)
 DAILY_TOP_LEVEL_FIRST_PARENT_TOP_USERS_SQL = single_window_top_users_sql(DAY, "arg_min(n, p)")
 
 WEIGHTED_LIKES_SQL = """
-SELECT comment_id, user_id, (recommendations * CASE WHEN editors_selection THEN 11 ELSE 10 END) / 10.0 AS likes
+SELECT comment_id, user_id, recommendations::DOUBLE * CASE WHEN editors_selection THEN 1.1::DOUBLE ELSE 1::DOUBLE END AS likes
 FROM article_comments
 """
 
