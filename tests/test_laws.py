@@ -38,15 +38,16 @@ def test_depth_filters_split_the_rows(spark, data_root):
     assert top + rep == article_comments(spark, d).filter(F.col("depth") >= 1).count()
 
 
-def test_section_merge_equals_plain_top_k_when_sections_are_unique(spark, data_root):
-    d = f"{data_root}/sf0.001"
+def test_section_merge_equals_plain_top_k_when_sections_are_unique(spark, data_root, scratch):
+    # Each article keeps one of its sections, which makes the law apply to the given comments.
+    rows = article_comments(spark, f"{data_root}/sf0.001")
+    one = rows.groupBy("article_id").agg(F.min("section_name").alias("section_name"))
+    rows.drop("section_name").join(one, "article_id").write.parquet(f"{scratch}/article_comments.parquet")
+    d = scratch
     merged = articles.merged_section_top_articles(spark, d)
     plain = articles.daily_top_articles(spark, d)
-    multi = (article_comments(spark, d).filter(F.col("article_id").isNotNull())
-             .groupBy("article_id").agg(F.countDistinct(F.coalesce("section_name", F.lit("\u0000"))).alias("s"))
-             .filter("s > 1").count())
-    if multi == 0:
-        assert sorted(merged.drop("section_name").collect()) == sorted(plain.collect())
+    assert plain.count() > 0
+    assert sorted(merged.drop("section_name").collect()) == sorted(plain.collect())
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_root, scratch):
