@@ -2,7 +2,9 @@
 
 A document is the mean of the vectors of all its features: every word, and the
 character n-grams of every word between its boundary marks, each hashed to one of
-a fixed number of vectors. A softmax layer turns the mean into class
+a fixed number of vectors. A word that only repeats the one before it is read as a
+repeat mark. The mean counts a few features of no weight in every document, so
+that one odd word can't decide about a short text. A softmax layer turns the mean into class
 probabilities. Vectors and layer are learned together by stochastic gradient
 descent in numpy, on a sample of labelled documents whose size is a parameter.
 
@@ -26,6 +28,8 @@ DIMENSION = 8
 SAMPLE_DOCS = 8000  # labelled documents to learn from, chosen by a hash of their id
 STEPS = 64_000  # gradient steps, one document each
 RATE = 0.5
+PRIOR = 50  # features of no weight in every document
+REPEAT = "\0repeat"
 CACHED_WORDS = 150_000
 
 
@@ -36,16 +40,22 @@ def word_features(word: str) -> list[int]:
     return [zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams]
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words between white space, repeats of the word before as ``REPEAT``."""
+    words = (text or "").split()
+    return [REPEAT if word == before else word for before, word in zip([None, *words], words)]
+
+
 def document_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct buckets of a text and their shares of all its features."""
     known: dict[str, list[int]] = {}
     found: list[int] = []
-    for word in (text or "").split():
+    for word in words_of(text):
         if (features := known.get(word)) is None:
             features = known[word] = word_features(word)
         found += features
     ids, counts = np.unique(np.array(found, np.int32), return_counts=True)
-    return ids, (counts / max(1, len(found))).astype(np.float32)
+    return ids, (counts / (len(found) + PRIOR)).astype(np.float32)
 
 
 def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
@@ -107,7 +117,7 @@ def score(docs: DataFrame, model: np.ndarray, column: str = "score") -> DataFram
             out = []
             for text in batch.column("text"):
                 total, n = 0.0, 0
-                for word in (text.as_py() or "").split():
+                for word in words_of(text.as_py()):
                     if (w := known.get(word)) is None:
                         features = word_features(word)
                         w = known[word] = (sum(weights[f] for f in features), len(features))
@@ -115,7 +125,7 @@ def score(docs: DataFrame, model: np.ndarray, column: str = "score") -> DataFram
                     n += w[1]
                 if len(known) > CACHED_WORDS:
                     known.clear()
-                out.append(total / max(1, n) + bias)
+                out.append(total / (n + PRIOR) + bias)
             chance = 1 / (1 + np.exp(-np.clip(np.array(out, float), -500, 500)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance, pa.float64())], [*batch.schema.names, column])
 
