@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -31,20 +32,40 @@ GROUP_PIECES = 100_000  # mean pieces placed together; bounds one task's memory
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+# White space as the split pattern's regular expressions know it.
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONGEST_SPACE = 100_000  # longer runs of white space would exhaust the matcher's stack
+
+
 def vocabulary_file() -> str:
     """Default vocabulary: the byte-level BPE rank file in ``$TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def encoder(ranks: bytes):
-    """A byte-level BPE encoder for the lines (base64 token, rank) of a rank file.
+def encoder(ranks: bytes, longest_space: int = LONGEST_SPACE):
+    """A function from text to byte-level BPE ids, for the lines (base64 token, rank) of a rank file.
 
-    Strings that name special tokens are ordinary text to it.
+    Strings that name special tokens are ordinary text to it. A run of more than
+    ``longest_space`` white space characters is encoded beside the split pattern,
+    with the same result: all of it is one piece, but for a last character that
+    has text after it.
     """
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    split = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
+    unsplit = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=table, special_tokens={}).encode_ordinary
+    long_run = re.compile(f"{_SPACE}{{{longest_space + 1},}}")
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for run in long_run.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += split(text[at:run.start()]) + unsplit(text[run.start():end])
+            at = end
+        return ids + split(text[at:])
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW,
@@ -60,7 +81,7 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, window: int = W
         ranks = f.read()  # a few MB; executors need no copy of the file
 
     def cut(batches):
-        encode = encoder(ranks).encode_ordinary
+        encode = encoder(ranks)
         for batch in batches:
             rows, owner, size = [], [], 0
             for i, text in enumerate(batch.column(1)):

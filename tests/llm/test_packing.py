@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from commentpulse.llm.packing import best_fit_decreasing, pack_documents, place_pieces, token_pieces
+from commentpulse.llm.packing import best_fit_decreasing, encoder, pack_documents, place_pieces, token_pieces, vocabulary_file
 
 # Made-up texts; one names a special token, which is ordinary text in a document.
 ROWS = [(1, "A short text."), (2, None), (3, ""), (4, "word " * 9000), (5, "déjà vu 你好 🎉"), (5, "déjà vu 你好 🎉"), (None, "no id"),
@@ -31,6 +31,27 @@ def test_pieces_hold_the_tokenizers_ids(table, tokenizer):
         assert all(p.doc_tokens == len(ids) and p.length <= 2048 for p in own)
 
 
+@pytest.fixture(scope="module")
+def ranks():
+    with open(vocabulary_file(), "rb") as f:
+        return f.read()
+
+
+@pytest.fixture(scope="module")
+def cautious(ranks):
+    return encoder(ranks, longest_space=2)
+
+
+@given(text=st.text(st.sampled_from(" \n\t\x1c\x85\u3000ab1."), max_size=40))
+def test_long_white_space_gives_the_same_ids(cautious, tokenizer, text):
+    assert cautious(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_a_million_spaces(ranks):
+    encode = encoder(ranks)
+    assert len(encode("a" + " " * 2_000_000 + "b" + "\n" * 2_000_000)) > 1_000_000
+
+
 def test_sequences_have_no_gaps_and_little_padding(table):
     pieces = token_pieces(table(ROWS, "doc_id long, text string")).withColumn("crc", F.crc32("ids")).cache()
     placed = place_pieces(pieces, group_pieces=100).collect()
