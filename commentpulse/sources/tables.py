@@ -7,8 +7,12 @@ scan to them and pushes filters into it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from commentpulse.session import shared_dir
+
 COMMENTS = "article_comments"
 MESSAGES = "comment_messages"
 AUTHORS = "comment_authors"
@@ -44,3 +48,14 @@ def comment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, AUTHORS)
+
+
+def landed(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the session's shared folder, and read it back.
+
+    Cuts the lineage: what follows survives lost executors without repeating
+    what came before, and several readers share one computation.
+    """
+    folder = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -17,6 +17,7 @@ Checkpoint folders and output folders are parameters.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +33,13 @@ from commentpulse.operators.ratings import likes_with_replies
 from commentpulse.operators.windows import WINDOW
 from commentpulse.plans import articles, users
 from commentpulse.plans.histograms import HISTOGRAM_COLUMNS
-from commentpulse.sources import index_table
+from commentpulse.sources import current_table, index_table
 from commentpulse.sources.ingest import decoded_comments
 from commentpulse.sources.sinks import SinkSettings, write_json_lines, write_sinks
 from commentpulse.streaming.cascade import Level, WindowStore, read_results, write_batch_results
 
 
+Delivered = Callable[[dict[str, DataFrame]], None]
 LAST_TIMESTAMP = 2 ** 63 // 1_000_000 - 2 * MONTH  # epoch seconds
 
 
@@ -71,11 +73,12 @@ def ranked_entries(ranked: DataFrame, item, value) -> DataFrame:
 
 
 def deliver_batch(wide_by_size: dict[str, DataFrame], names: dict[str, str] | None, out_dir: str | None,
-                  sinks: SinkSettings, batch_id: int) -> None:
+                  sinks: SinkSettings, batch_id: int, delivered: Delivered | None = None) -> None:
     """Send each closed result's wide rows to the sinks that are switched on.
 
     Files are JSON lines in ``out_dir/<result name>/batch=<id>``; a repeated batch
     replaces its own. Topics and the console get a repeated batch again.
+    ``delivered`` is called with the rows by result name once they are sent.
     """
     results = {names[size]: wide.drop("size") for size, wide in wide_by_size.items() if names and size in names}
     if not results or not out_dir:
@@ -84,6 +87,8 @@ def deliver_batch(wide_by_size: dict[str, DataFrame], names: dict[str, str] | No
         for name, wide in results.items():
             write_json_lines(wide, f"{out_dir}/{name}/batch={batch_id}")
     write_sinks(results, out_dir, replace(sinks, files=False))
+    if delivered:
+        delivered(results)
 
 
 def ranked_results(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +126,8 @@ def article_levels() -> list[Level]:
 def start_article_pipeline(comments: DataFrame, root: str, checkpoint: str, delay: str,
                            available_now: bool = True, interval: str | None = None,
                            json_dir: str | None = None, names: dict[str, str] | None = None,
-                           sinks: SinkSettings = SinkSettings()) -> StreamingQuery:
+                           sinks: SinkSettings = SinkSettings(),
+                           delivered: Delivered | None = None) -> StreamingQuery:
     """Top articles per hour, day and week; optionally JSON lines per result name in ``json_dir``."""
     spark = comments.sparkSession
     store = WindowStore(spark, root, article_levels(), ["article_id"])
@@ -139,7 +145,7 @@ def start_article_pipeline(comments: DataFrame, root: str, checkpoint: str, dela
         wide = {size: articles.wide_top_articles(ranked.filter(F.col("size") == size)).withColumn("size", F.lit(size))
                 for size in closed}
         write_batch_results(_union(list(wide.values())), results, batch_id)
-        deliver_batch(wide, names, json_dir, sinks, batch_id)
+        deliver_batch(wide, names, json_dir, sinks, batch_id, delivered)
         ranked.unpersist()
         store.release(closed)
         batch.unpersist()
@@ -180,7 +186,8 @@ def histogram_levels() -> list[Level]:
 def start_histogram_pipeline(comments: DataFrame, root: str, checkpoint: str, delay: str,
                              available_now: bool = True, interval: str | None = None,
                              json_dir: str | None = None, names: dict[str, str] | None = None,
-                           sinks: SinkSettings = SinkSettings()) -> StreamingQuery:
+                           sinks: SinkSettings = SinkSettings(),
+                           delivered: Delivered | None = None) -> StreamingQuery:
     """Slot histograms per day, week and whole-week 30 days; optionally JSON lines per result name."""
     spark = comments.sparkSession
     store = WindowStore(spark, root, histogram_levels(), [])
@@ -196,7 +203,7 @@ def start_histogram_pipeline(comments: DataFrame, root: str, checkpoint: str, de
         closed = store.add_batch(days, batch_id)
         wide = {size: df.select(F.lit(size).alias("size"), *HISTOGRAM_COLUMNS) for size, df in closed.items()}
         write_batch_results(_union(list(wide.values())), results, batch_id)
-        deliver_batch(wide, names, json_dir, sinks, batch_id)
+        deliver_batch(wide, names, json_dir, sinks, batch_id, delivered)
         store.release(closed)
         batch.unpersist()
 
@@ -253,7 +260,8 @@ def daily_scores_from_facts(spark: SparkSession, facts: DataFrame, index_path: s
 def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay: str,
                         snapshot: DataFrame | None = None, available_now: bool = True,
                         interval: str | None = None, json_dir: str | None = None,
-                        names: dict[str, str] | None = None, sinks: SinkSettings = SinkSettings()) -> StreamingQuery:
+                        names: dict[str, str] | None = None, sinks: SinkSettings = SinkSettings(),
+                           delivered: Delivered | None = None) -> StreamingQuery:
     """Top users per day, week and whole-week 30 days, with the author index kept as a table."""
     spark = comments.sparkSession
     index_path = f"{root}/index"
@@ -275,7 +283,7 @@ def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay:
         wide = {size: users.wide_top_users(ranked.filter(F.col("size") == size)).withColumn("size", F.lit(size))
                 for size in closed}
         write_batch_results(_union(list(wide.values())), results, batch_id)
-        deliver_batch(wide, names, json_dir, sinks, batch_id)
+        deliver_batch(wide, names, json_dir, sinks, batch_id, delivered)
         ranked.unpersist()
         store.release(closed)
         facts.unpersist()
@@ -293,8 +301,8 @@ def user_results(spark: SparkSession, root: str) -> DataFrame:
 
 def start_ingest(messages: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                  interval: str | None = None) -> StreamingQuery:
-    """Append every decodable message as a typed record, exactly once."""
-    decoded = decoded_comments(messages, extra=("received_at",))
+    """Append every decodable message as a typed record, exactly once, with the time its batch took it in."""
+    decoded = decoded_comments(messages, extra=("received_at",)).withColumn("taken_in", F.current_timestamp())
     w = decoded.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start(out)
 
@@ -315,6 +323,15 @@ def start_author_index(comments: DataFrame, index_path: str, checkpoint: str,
     return _trigger(w, available_now, interval).start()
 
 
+def start_current_comments(comments: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                           interval: str | None = None) -> StreamingQuery:
+    """Keep the last arrival of every comment (``sources.current_table``), batch by batch."""
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        current_table.add_arrivals(path, batch, batch_id)
+
+    return _trigger(comments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch), available_now, interval).start()
+
+
 class BatchRates(StreamingQueryListener):
     """Notes rows and rows per second of every micro-batch, a few numbers each.
 
