@@ -14,17 +14,6 @@ def work_folder(spark, name: str) -> str:
     return f"{shared_dir(spark)}/llm/{name}-{uuid.uuid4().hex}"
 
 
-def landed(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back.
-
-    Cuts the lineage: what follows survives lost executors without repeating
-    what came before, and several readers share one computation.
-    """
-    folder = work_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def type_of(df: DataFrame, column: str) -> str:
     """The SQL type of a column, to declare it in a Python stage's output."""
     return df.schema[column].dataType.simpleString()

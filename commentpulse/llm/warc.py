@@ -21,7 +21,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentpulse.llm.frames import landed, work_folder
+from commentpulse.llm.frames import work_folder
+from commentpulse.sources.tables import landed
 
 ARCHIVE_BYTES = 64_000_000  # a new archive is begun beyond this size
 REVISIT_BYTES = 1000  # payloads from this size on are stored once
