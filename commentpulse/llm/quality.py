@@ -15,6 +15,7 @@ word costs one look-up and the model that travels to the tasks is a small array.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -46,16 +47,20 @@ def words_of(text: str | None) -> list[str]:
     return [REPEAT if word == before else word for before, word in zip([None, *words], words)]
 
 
-def document_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct buckets of a text and their shares of all its features."""
-    known: dict[str, list[int]] = {}
-    found: list[int] = []
-    for word in words_of(text):
+def document_features(text: str | None, known: dict[str, list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct buckets of a text and their shares of all its features; ``known`` keeps words' buckets between texts."""
+    found, times, sizes = [], [], []
+    for word, n in Counter(words_of(text)).items():
         if (features := known.get(word)) is None:
             features = known[word] = word_features(word)
         found += features
-    ids, counts = np.unique(np.array(found, np.int32), return_counts=True)
-    return ids, (counts / (len(found) + PRIOR)).astype(np.float32)
+        times.append(n)
+        sizes.append(len(features))
+    if len(known) > CACHED_WORDS:
+        known.clear()
+    counts = np.bincount(np.array(found, np.int64), np.repeat(times, np.array(sizes, np.int64)), BUCKETS)
+    ids = np.flatnonzero(counts)
+    return ids.astype(np.int32), (counts[ids] / (counts.sum() + PRIOR)).astype(np.float32)
 
 
 def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
@@ -67,7 +72,8 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
     steps = epochs * len(examples)
     for step, i in enumerate(i for _ in range(epochs) for i in rng.permutation(len(examples))):
         ids, shares, label = examples[i]
-        mean = shares @ vectors[ids]
+        own = vectors.take(ids, axis=0)
+        mean = shares @ own
         logits = layer @ mean + bias
         p = np.exp(logits - logits.max())
         slope = p / p.sum()
@@ -77,7 +83,8 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
         layer -= rate * np.outer(slope, mean)
         bias -= rate * slope
         # Shares are small for long texts; a common factor keeps all texts' steps alike.
-        vectors[ids] -= rate * (shares / np.sqrt(shares @ shares + 1e-12))[:, None] * back
+        own -= (shares / np.sqrt(shares @ shares + 1e-12))[:, None] * (rate * back)
+        vectors[ids] = own
     return np.append(vectors @ (layer[1] - layer[0]), bias[1] - bias[0]).astype(np.float32)
 
 
@@ -91,14 +98,22 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> n
         F.min("quality").alias("quality"), F.max("quality").alias("other")).filter("quality = other")
     chosen = one_label.withColumn("turn", F.xxhash64("doc_id")).orderBy("turn", "doc_id").limit(sample_docs)
 
+    def describe(batches):
+        known: dict[str, list[int]] = {}
+        for batch in batches:
+            found = [document_features(text.as_py(), known) for text in batch.column(1)]
+            ids, shares = (pa.array([x.tobytes() for x in c], pa.binary()) for c in (zip(*found) if found else ((), ())))
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, shares, batch.column(2)], ["turn", "ids", "shares", "label"])
+
     def learn(batches):
-        rows = [(turn, *document_features(text), label) for batch in batches
-                for turn, text, label in zip(*(c.to_pylist() for c in batch.columns))]
-        rows.sort(key=lambda r: (r[0], len(r[1]), r[1].tobytes()))
-        yield pa.RecordBatch.from_arrays([pa.array([train([r[1:] for r in rows]).tobytes()])], ["model"])
+        rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        examples = [(np.frombuffer(ids, np.int32), np.frombuffer(shares, np.float32), label) for _, ids, shares, label in rows]
+        yield pa.RecordBatch.from_arrays([pa.array([train(examples).tobytes()])], ["model"])
 
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("turn", "text", F.col("quality").cast("int"))
-    model = sample.repartition(1).mapInArrow(learn, "model binary").collect()  # one array of BUCKETS numbers
+    # Many tasks read the texts; one learns from their features.
+    features = sample.mapInArrow(describe, "turn long, ids binary, shares binary, label int")
+    model = features.repartition(1).mapInArrow(learn, "model binary").collect()  # one array of BUCKETS numbers
     return np.frombuffer(model[0].model, np.float32) if model else np.zeros(BUCKETS + 1, np.float32)
 
 
