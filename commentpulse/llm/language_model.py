@@ -11,7 +11,8 @@ Documents are taken in blocks of neighbouring ids. Each block reports the
 distinct words and byte sequences it holds, with their counts in training texts;
 these are summed over the corpus, turned into probabilities, and sent back to
 the blocks that hold them. A task needs the entries of one block at a time,
-never those of the corpus.
+never those of the corpus. Byte sequences are far more than words and travel as
+packed arrays, one for each block and group of subtrees.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ from commentpulse.llm.frames import type_of
 from commentpulse.sources.tables import landed
 from commentpulse.llm.quality import id_share
 
-DEPTH = 4  # context bytes
+DEPTH = 5  # context bytes; a sequence of up to 7 and the byte after them fits one number
 TOP = 2  # context bytes that name the subtrees computed apart
 BLOCK_DOCS = 8192
-TREE_SEQUENCES = 500_000  # mean number of byte sequences a task builds trees of
+PART_BYTES = 16_000_000  # text bytes for each group of subtrees; bounds the byte sequences a task builds trees of
+ROW_SEQUENCES = 1 << 14  # byte sequences stored in one row with their predictions
 FLUSH_BYTES = 48_000_000
 END_BYTE = 0xFF  # never part of UTF-8; stands before and after each text
 END_WORD = b" "  # no word holds a space
@@ -69,11 +71,33 @@ def in_parts(texts: list[bytes], size: int = 4_000_000):
         yield part
 
 
+def summed(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One table of (distinct byte sequences in ascending order, counts) from several."""
+    keys, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in tables)]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([np.zeros(0), *(n for _, n in tables)]), len(keys)).astype(np.int64)
+
+
 def counted_sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct byte sequences of the texts, and how often each occurs."""
-    parts = [np.unique(sequences(part), return_counts=True) for part in in_parts(texts)]
-    keys, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in parts)]), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([np.zeros(0), *(n for _, n in parts)]), len(keys)).astype(np.int64)
+    return summed([np.unique(sequences(part), return_counts=True) for part in in_parts(texts)])
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, all their lowest bytes first and their highest last: what small numbers leave zero compresses well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending byte sequences, packed by their differences."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data), dtype=np.uint64)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -166,21 +190,34 @@ def _block(docs: DataFrame, doc_id: str = "doc_id") -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(1 << 16))
 
 
-def _inventory(batches):
-    """Distinct words and byte sequences of each block, with their counts in training texts."""
+def _inventory(batches, parts: int):
+    """Distinct words and byte sequences of each block, with their counts in training texts.
+
+    Byte sequences whose nearest ``TOP`` context bytes are the same go to the same one of ``parts`` groups.
+    """
     words, others, learn, rest, size, current = Counter(), set(), [], [], 0, None
+    columns = ["block", "word", "n", "part", "keys", "counts"]
 
     def report():
         unknown = list(others.difference(words))
+        total = len(words) + len(unknown)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(words) + len(unknown), current), pa.int64()), pa.array([*words, *unknown], pa.binary()),
-             pa.nulls(len(words) + len(unknown), pa.int64()), pa.array([*words.values(), *[0] * len(unknown)], pa.int64())],
-            ["block", "word", "bytes", "n"])
+            [pa.array(np.full(total, current), pa.int64()), pa.array([*words, *unknown], pa.binary()),
+             pa.array([*words.values(), *[0] * len(unknown)], pa.int64()), pa.nulls(total, pa.int64()),
+             pa.nulls(total, pa.binary()), pa.nulls(total, pa.binary())], columns)
         keys, n = counted_sequences(learn)
         unseen = np.setdiff1d(counted_sequences(rest)[0], keys, assume_unique=True)
         keys, n = np.append(keys, unseen), np.append(n, np.zeros(len(unseen), np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), current), pa.int64()), pa.nulls(len(keys), pa.binary()),
-                                          pa.array(keys.view(np.int64)), pa.array(n, pa.int64())], ["block", "word", "bytes", "n"])
+        subtree = keys >> np.uint64(8 * (DEPTH + 1 - TOP))
+        part = (subtree * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
+        order = np.lexsort((keys, part))
+        keys, n, part = keys[order], n[order], part[order]
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(keys)]
+        spans = list(zip(cuts, cuts[1:]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(spans), current), pa.int64()), pa.nulls(len(spans), pa.binary()), pa.nulls(len(spans), pa.int64()),
+             pa.array(part[cuts[:-1]].astype(np.int64)), pa.array([packed_keys(keys[a:b]) for a, b in spans], pa.binary()),
+             pa.array([packed(n[a:b]) for a, b in spans], pa.binary())], columns)
 
     for batch in batches:
         for block, learned, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -201,34 +238,80 @@ def _inventory(batches):
         yield from report()
 
 
-def _sequence_scores(totals: DataFrame) -> DataFrame:
-    """``(bytes, value)`` of ``totals (bytes, n)``: log10 probability of each byte sequence's last byte."""
-    parts = totals.count() // TREE_SEQUENCES + 1
+def _weigh(batches):
+    """Trees of each group of subtrees, from its rows ``(part, keys, counts)`` that follow each other."""
+    current, tables, held, merged = None, [], 0, 0
+    columns = ["part", "keys", "deep", "nearest", "node", "zeros", "ones", "inner"]
 
-    def weigh(table: pa.Table) -> pa.Table:
-        keys, counts = table["bytes"].to_numpy().view(np.uint64), table["n"].to_numpy()
-        deep, (nearest, node, zeros, ones, inner) = weigh_subtrees(keys, counts)
-        none = pa.nulls(len(nearest), pa.int64())
-        return pa.concat_tables([
-            pa.table({"bytes": table["bytes"], "deep": pa.array([r.tobytes() for r in deep], pa.binary())}),
-            pa.table({"bytes": none, "nearest": nearest.astype(np.int64), "node": node.astype(np.int64), "zeros": zeros,
-                      "ones": ones, "inner": inner})], promote_options="default").select(
-            ["bytes", "deep", "nearest", "node", "zeros", "ones", "inner"])
+    def report():
+        keys, counts = summed(tables)
+        deep, short = weigh_subtrees(keys, counts)
+        starts = range(0, len(keys), ROW_SEQUENCES)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(starts), current), pa.int64()),
+             pa.array([packed_keys(keys[a:a + ROW_SEQUENCES]) for a in starts], pa.binary()),
+             pa.array([deep[a:a + ROW_SEQUENCES].tobytes() for a in starts], pa.binary()),
+             *(pa.nulls(len(starts), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()))], columns)
+        nearest, node, *sums = short
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(node), current), pa.int64()), pa.nulls(len(node), pa.binary()), pa.nulls(len(node), pa.binary()),
+             pa.array(nearest.astype(np.int64)), pa.array(node.astype(np.int64)), *map(pa.array, sums)], columns)
 
-    subtree = F.shiftrightunsigned("bytes", 8 * (DEPTH + 1 - TOP))
-    weighed = landed(totals.groupBy(F.pmod(F.xxhash64(subtree), F.lit(parts)).alias("part")).applyInArrow(
-        weigh, "bytes long, deep binary, nearest long, node long, zeros double, ones double, inner double"), "context-trees")
+    for batch in batches:
+        for part, keys, counts in zip(*(batch.column(c) for c in ("part", "keys", "counts"))):
+            if part.as_py() != current:
+                if current is not None:
+                    yield from report()
+                current, tables, held, merged = part.as_py(), [], 0, 0
+            tables.append((unpacked_keys(keys.as_py()), unpacked(counts.as_py())))
+            held += len(tables[-1][0])
+            if held > 2 * merged + 4_000_000:
+                tables = [summed(tables)]
+                held = merged = len(tables[0][0])
+    if current is not None:
+        yield from report()
+
+
+def _look_up(batches):
+    """``(block, keys, values)`` of each block's rows; the rows with a group's values come before them."""
+    current, known, index = None, [], None
+    for batch in batches:
+        rows = []
+        for part, block, keys, values in zip(*(batch.column(c) for c in ("part", "block", "keys", "values"))):
+            if part.as_py() != current:
+                current, known, index = part.as_py(), [], None
+            keys = unpacked_keys(keys.as_py())
+            if not block.is_valid:
+                known.append((keys, np.frombuffer(values.as_py())))
+                continue
+            if index is None:
+                index, value = (np.concatenate(c) for c in zip(*sorted(known, key=lambda k: k[0][0])))
+                known = []
+            rows.append((block.as_py(), packed_keys(keys), value[np.searchsorted(index, keys)].tobytes()))
+        blocks, keys, values = zip(*rows) if rows else ((),) * 3
+        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(keys, pa.binary()), pa.array(values, pa.binary())],
+                                         ["block", "keys", "values"])
+
+
+def _sequence_scores(inventory: DataFrame) -> DataFrame:
+    """``(block, keys, values)``: log10 probability of the last byte of each byte sequence of ``inventory (block, part, keys, counts)``."""
+    weighed = landed(inventory.select("part", "keys", "counts").repartition("part").sortWithinPartitions("part").mapInArrow(
+        _weigh, "part long, keys binary, deep binary, nearest long, node long, zeros double, ones double, inner double"), "context-trees")
     # At most 256 x 255 rows.
-    short = ShortContexts(weighed.filter("bytes is null").groupBy("nearest", "node").agg(
+    short = ShortContexts(weighed.filter("keys is null").groupBy("nearest", "node").agg(
         *(F.sum(c).alias(c) for c in ("zeros", "ones", "inner"))).toPandas())
 
     def score(batches):
         for batch in batches:
-            keys = batch.column(0).to_numpy().view(np.uint64)
-            deep = np.frombuffer(b"".join(batch.column(1).to_pylist())).reshape(-1, 8)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(short.log10(keys, deep))], ["bytes", "value"])
+            values = [short.log10(unpacked_keys(keys.as_py()), np.frombuffer(deep.as_py()).reshape(-1, 8)).tobytes()
+                      for keys, deep in zip(batch.column("keys"), batch.column("deep"))]
+            yield pa.RecordBatch.from_arrays([batch.column("part"), batch.column("keys"), pa.array(values, pa.binary())],
+                                             ["part", "keys", "values"])
 
-    return weighed.filter("bytes is not null").select("bytes", "deep").mapInArrow(score, "bytes long, value double")
+    scores = weighed.filter("keys is not null").select("part", "keys", "deep").mapInArrow(score, "part long, keys binary, values binary")
+    both = scores.unionByName(inventory.select("part", "block", "keys"), allowMissingColumns=True)
+    return both.repartition("part").sortWithinPartitions("part", F.col("block").asc_nulls_first()).mapInArrow(
+        _look_up, "block long, keys binary, values binary")
 
 
 class _BlockScorer:
@@ -243,9 +326,9 @@ class _BlockScorer:
     def learn(self, rows: pa.RecordBatch) -> None:
         words = rows.filter(rows.column("word").is_valid())
         self.words.update(zip(words.column("word").to_pylist(), words.column("value").to_pylist()))
-        keys = rows.filter(rows.column("bytes").is_valid())
-        self.keys.append(keys.column("bytes").to_numpy())
-        self.values.append(keys.column("value").to_numpy())
+        sequences = rows.filter(rows.column("keys").is_valid())
+        self.keys += [unpacked_keys(k.as_py()) for k in sequences.column("keys")]
+        self.values += [np.frombuffer(v.as_py()) for v in sequences.column("values")]
 
     def score(self, texts: list[bytes]) -> list[np.ndarray]:
         """Number of tokens, known tokens, baseline score, model score and bytes of each text."""
@@ -258,7 +341,7 @@ class _BlockScorer:
         lengths = np.array([len(t) + 1 for t in tokens])
         counts = np.array([self.words[w] for t in tokens for w in (*t, END_WORD)])
         starts = np.cumsum(lengths) - lengths
-        values = self.value[self.index.get_indexer(sequences(texts).view(np.int64))]
+        values = self.value[self.index.get_indexer(sequences(texts))]
         sizes = np.array([len(t) + 1 for t in texts])
         return [lengths, np.add.reduceat(counts > 0, starts, dtype=np.int64),
                 np.add.reduceat(np.log10(counts + 1), starts) - lengths * self.per_token,
@@ -279,18 +362,17 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     """
     rows = docs.select(_block(docs).alias("block"), "doc_id", F.coalesce(learned, F.lit(True)).alias("learned"),
                        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    # A word or byte sequence has a row for each block that holds it; all get its count in the corpus.
-    same = Window.partitionBy("word", "bytes")
-    counted = landed(
-        rows.select("block", "learned", "text").mapInArrow(_inventory, "block long, word binary, bytes long, n long")
-        .withColumn("first", F.row_number().over(same.orderBy("block")) == 1).withColumn("n", F.sum("n").over(same)),
-        "text-inventory")
-    words, byte_rows = counted.filter("word is not null"), counted.filter("bytes is not null")
+    parts = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    inventory = landed(rows.select("block", "learned", "text").mapInArrow(
+        lambda batches: _inventory(batches, parts), "block long, word binary, n long, part long, keys binary, counts binary"), "text-inventory")
+    # A word has a row for each block that holds it; all get its count in the corpus.
+    same = Window.partitionBy("word")
+    words = landed(inventory.filter("word is not null").select(
+        "block", "word", (F.row_number().over(same.orderBy("block")) == 1).alias("first"), F.sum("n").over(same).alias("n")), "word-counts")
     size = words.filter("first").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
-    scores = _sequence_scores(byte_rows.filter("first").select("bytes", "n"))
     entries = words.select("block", "word", F.col("n").cast("double").alias("value")).unionByName(
-        byte_rows.select("block", "bytes").join(scores, "bytes"), allowMissingColumns=True)
-    scorer_columns = ["block", "is_text", "word", "bytes", "value", "doc_id", "learned", "text"]
+        _sequence_scores(inventory.filter("word is null")), allowMissingColumns=True)
+    scorer_columns = ["block", "is_text", "word", "value", "keys", "values", "doc_id", "learned", "text"]
     both = entries.withColumn("is_text", F.lit(False)).unionByName(
         rows.withColumn("is_text", F.lit(True)), allowMissingColumns=True).select(scorer_columns)
     train_tokens, distinct = size.n, size.v

@@ -82,3 +82,23 @@ def test_string_ids_and_no_rows(table):
 def test_log_gamma():
     x = np.array([0.5, 1, 2.5, 100, 1e9])
     np.testing.assert_allclose(lm.log_gamma(x), [math.lgamma(v) for v in x], rtol=1e-8, atol=1e-9)
+
+
+def test_the_fifth_byte_back_tells_what_follows(table):
+    # Made-up texts: what comes after "abcd" depends on the byte before it.
+    docs = table([*((i, "1abcdp" if i % 2 else "2abcdq") for i in range(200)), (200, "1abcdp"), (201, "1abcdq")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in lm.score_texts(docs, F.col("doc_id") < 200).collect()}
+    assert score[200] > score[201] + 1
+
+
+def test_subtrees_in_many_groups_give_the_same_scores(table, monkeypatch):
+    docs, learned = table(ROWS, "doc_id long, text string"), id_share("doc_id", 7) != 2
+    want = sorted(map(tuple, lm.score_texts(docs, learned).collect()))
+    monkeypatch.setattr(lm, "PART_BYTES", 500)
+    got = sorted(map(tuple, lm.score_texts(docs, learned).collect()))
+    np.testing.assert_allclose(got, want, rtol=1e-9)
+
+
+def test_packed_sequences():
+    keys = np.array([0, 1, 300, 2**47, 2**56 - 1], np.uint64)
+    assert (lm.unpacked_keys(lm.packed_keys(keys)) == keys).all() and len(lm.unpacked(lm.packed(keys[:0]))) == 0
