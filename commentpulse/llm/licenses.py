@@ -11,7 +11,9 @@ and all non-ASCII characters; everything else separates):
   distinct words. Words are ordered by how many blocks of the whole corpus hold
   them, rarest first, so that a match must share a word within short prefixes;
   length and position filters discard most of the rest before any overlap is
-  counted. The filters never lose a match.
+  counted. The filters never lose a match. A notice wrapped over line ends
+  matches when as many consecutive words as it has hold that share of it; the
+  narrower stretch keeps a line's neighbours from adding chance words.
 
 The notices are an argument, not data: their size is checked, and their index
 travels with the tasks.
@@ -20,7 +22,7 @@ travels with the tasks.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, deque
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -62,21 +64,20 @@ def normalized(text: bytes | None) -> bytes:
     return (text or b"").translate(_TO_WORDS)
 
 
-def blocks(text: bytes, longest: int):
-    """Word lists of the lines of a normalized text.
+def windows(words: list[bytes], longest: int):
+    """The words, if more than ``2 * longest`` in windows of that many, each starting ``longest`` after the one before.
 
-    A line of more than ``2 * longest`` words is given in windows of that many
-    words, each starting ``longest`` after the one before: any ``longest``
-    consecutive words stand together in one of them.
+    Any ``longest`` consecutive words stand together in one of them.
     """
+    if words:
+        for start in range(0, max(len(words) - longest, 1), longest):
+            yield words[start:start + 2 * longest]
+
+
+def blocks(text: bytes, longest: int):
+    """Word lists of the lines of a normalized text; long lines in windows."""
     for line in text.split(b"\n"):
-        words = line.split()
-        if len(words) <= 2 * longest:
-            if words:
-                yield words
-        else:
-            for start in range(0, len(words) - longest, longest):
-                yield words[start:start + 2 * longest]
+        yield from windows(line.split(), longest)
 
 
 def phrase_places(text: bytes, words: list[bytes], phrase: list[bytes]) -> list[int]:
@@ -97,17 +98,18 @@ class NoticeIndex:
         self.sets, self.prefixes = [], {}
         for label, texts in sorted(notices.items()):
             for text in texts:
-                ranks = sorted({self.rank[w] for w in normalized(text.encode()).split()})
+                words = normalized(text.encode()).split()
+                ranks = sorted({self.rank[w] for w in words})
                 if not ranks:
                     continue
                 need = max(1, math.ceil(threshold * len(ranks) - 1e-9))
                 for place, r in enumerate(ranks[:len(ranks) - need + 1]):
                     self.prefixes.setdefault(r, []).append((len(self.sets), place))
-                self.sets.append((label, frozenset(ranks), need))
+                self.sets.append((label, frozenset(ranks), need, len(words)))
         self.prefix_words = frozenset(order[r] for r in self.prefixes)
 
-    def matches(self, words: list[bytes]) -> list[tuple[str, float]]:
-        """(label, share of the notice's words held) of all notices the block matches."""
+    def matches(self, words: list[bytes]) -> list[tuple[int, float]]:
+        """(notice number, share of the notice's words held) of all notices the block matches."""
         if self.prefix_words.isdisjoint(words):
             return []
         # Words outside all notices can't add to an overlap and are left out.
@@ -115,7 +117,7 @@ class NoticeIndex:
         found, seen = [], set()
         for at, r in enumerate(ranks):
             for k, place in self.prefixes.get(r, ()):
-                label, notice, need = self.sets[k]
+                _, notice, need, _ = self.sets[k]
                 if k in seen or len(ranks) < need or at > len(ranks) - need:
                     continue
                 seen.add(k)  # the first common word bounds the overlap
@@ -123,7 +125,47 @@ class NoticeIndex:
                     continue
                 common = len(notice.intersection(ranks))
                 if common >= need:
-                    found.append((label, common / len(notice)))
+                    found.append((k, common / len(notice)))
+        return found
+
+    def wrapped(self, k: int, lines: list[list[bytes]], alone: set[int]) -> list[float]:
+        """Shares held of notice ``k`` where it runs over a line end, outside the lines that match it ``alone``."""
+        _, notice, need, size = self.sets[k]
+        words = ((number, w) for number, line in enumerate(lines) for w in line)
+        near, held, shares, begin = deque(), Counter(), [], -size
+        for at, (number, word) in enumerate(words):
+            if (r := self.rank.get(word)) not in notice:
+                continue
+            near.append((at, number, r))
+            held[r] += 1
+            while near[0][0] <= at - size:
+                gone = near.popleft()[2]
+                held[gone] -= 1
+                if not held[gone]:
+                    del held[gone]
+            start, first, _ = near[0]
+            if len(held) < need or first == number or any(n in alone for _, n, _ in near):
+                continue
+            share = len(held) / len(notice)
+            if start < begin + size:  # still the same place
+                shares[-1] = max(shares[-1], share)
+            else:
+                shares.append(share)
+                begin = start
+        return shares
+
+    def places(self, text: bytes, longest: int) -> list[list[tuple[str, float]]]:
+        """(label, share) of the notices matched, for each block or wrapped place of a normalized text that matches any."""
+        lines, found, alone = [line.split() for line in text.split(b"\n")], [], {}
+        for number, line in enumerate(lines):
+            for block in windows(line, longest):
+                if matched := self.matches(block):
+                    found.append([(self.sets[k][0], share) for k, share in matched])
+                    for k, _ in matched:
+                        alone.setdefault(k, set()).add(number)
+        if len(lines) > 1:
+            near = {k for block in windows(text.split(), longest) for k, _ in self.matches(block)}
+            found += [[(self.sets[k][0], share)] for k in sorted(near) for share in self.wrapped(k, lines, alone.get(k, set()))]
         return found
 
 
@@ -162,8 +204,9 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, phra
     places and the smallest and largest word index at which one starts (null
     without any); ``base_labels``: labels of the phrases; ``labels``: those and
     the labels of the notices, distinct, sorted and comma-joined; ``score``:
-    the largest share of a notice found in a block, 1 where a phrase stands, 0
-    without a match; ``notice_blocks``: how many blocks match a notice.
+    the largest share of a notice found in one place, 1 where a phrase stands, 0
+    without a match; ``notice_blocks``: how many blocks match a notice, and how
+    many times one is wrapped over line ends.
 
     A null text counts as empty: no words, no labels, score 0. Repeated rows
     each get their own result.
@@ -184,7 +227,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, phra
                     if at := phrase_places(text, words, phrase):
                         places += at
                         base.add(label)
-                matched = [m for b in blocks(text, longest) if (m := index.matches(b))]
+                matched = index.places(text, longest)
                 best = max((share for m in matched for _, share in m), default=0.0)
                 row = (len(words), len(places), min(places, default=None), max(places, default=None),
                        ",".join(sorted(base)), ",".join(sorted(base | {label for m in matched for label, _ in m})),

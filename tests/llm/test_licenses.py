@@ -43,3 +43,19 @@ def test_labels_and_places_equal_brute_force(spark, table):
 
 def test_empty_table(table):
     assert scan_licenses(table([], "doc_id long, text string")).count() == 0
+
+
+def test_wrapped_notices_are_found(table):
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions\nare met:")
+    mit = ("# Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "# of this software and associated documentation files (the \"Software\"), to deal\n# in the Software without restriction")
+    gpl = ("This program is free software: you can redistribute it and/or modify\n"
+           "it under the terms of the GNU General Public License as published by\nthe Free Software Foundation")
+    # Made-up prose around them; the German "mit" before a notice is no license.
+    texts = [bsd, f"Some prose.\n\n{mit}\nMore prose.", gpl, f"{bsd}\n\n{bsd}",
+             "Wir kommen mit\nLicensed under the Apache License, Version 2.0", "released\nunder\nthe terms of no license"]
+    got = sorted(scan_licenses(table(list(enumerate(texts)), "doc_id long, text string")).collect(), key=lambda r: r.doc_id)
+    assert [r.labels for r in got] == ["bsd", "mit", "gpl", "bsd", "apache", ""]
+    assert [r.notice_blocks for r in got] == [1, 1, 1, 2, 1, 0]
+    assert [r.score for r in got] == [1, 1, 1, 1, 1, 0]
