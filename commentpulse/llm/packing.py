@@ -28,6 +28,7 @@ from commentpulse.sources.tables import landed
 WINDOW = 2048
 END_TOKEN = 1
 GROUP_PIECES = 100_000  # mean pieces placed together; bounds one task's memory
+END_OF_TEXT = "<|endoftext|>"  # the vocabulary's special token; its id is the first after the rank file's
 
 # The split pattern that belongs to the byte-level vocabulary.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -46,7 +47,7 @@ def vocabulary_file() -> str:
 def encoder(ranks: bytes, longest_space: int = LONGEST_SPACE):
     """A function from text to byte-level BPE ids, for the lines (base64 token, rank) of a rank file.
 
-    Strings that name special tokens are ordinary text to it. A run of more than
+    ``END_OF_TEXT`` in a text becomes the special token it names. A run of more than
     ``longest_space`` white space characters is encoded beside the split pattern,
     with the same result: all of it is one piece, but for a last character that
     has text after it.
@@ -58,7 +59,7 @@ def encoder(ranks: bytes, longest_space: int = LONGEST_SPACE):
     unsplit = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=table, special_tokens={}).encode_ordinary
     long_run = re.compile(f"{_SPACE}{{{longest_space + 1},}}")
 
-    def encode(text: str) -> list[int]:
+    def ordinary(text: str) -> list[int]:
         ids, at = [], 0
         for run in long_run.finditer(text):
             end = run.end() - (run.end() < len(text))
@@ -66,6 +67,14 @@ def encoder(ranks: bytes, longest_space: int = LONGEST_SPACE):
             at = end
         return ids + split(text[at:])
 
+    def encode(text: str) -> list[int]:
+        first, *others = text.split(END_OF_TEXT)
+        ids = ordinary(first)
+        for part in others:
+            ids.append(len(table))
+            ids += ordinary(part)
+        return ids
+
     return encode
 
 
@@ -189,7 +198,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
     each piece, in order.
     """
     with open(vocabulary or vocabulary_file(), "rb") as f:
-        id_bytes = 2 if sum(1 for _ in f) <= 1 << 16 else 4
+        id_bytes = 2 if sum(1 for _ in f) < 1 << 16 else 4  # the special token takes one more id
     numbered = token_pieces(docs, vocabulary, window, id_bytes=id_bytes).withColumn("piece_id", F.monotonically_increasing_id())
     pieces = landed(numbered, "token-pieces")
     placed = place_pieces(pieces.select("doc_id", "start", "length", "piece_id"), window)

@@ -10,16 +10,14 @@ from tokenizers import Tokenizer
 
 from commentpulse.llm.packing import best_fit_decreasing, encoder, pack_documents, place_pieces, token_pieces, vocabulary_file
 
-# Made-up texts; one names a special token, which is ordinary text in a document.
+# Made-up texts.
 ROWS = [(1, "A short text."), (2, None), (3, ""), (4, "word " * 9000), (5, "déjà vu 你好 🎉"), (5, "déjà vu 你好 🎉"), (None, "no id"),
         *((100 + i, "filler text " * (i % 90)) for i in range(300))]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_pieces_hold_the_tokenizers_ids(table, tokenizer):
@@ -95,3 +93,10 @@ def test_tightest_window_is_taken(lengths):
             assert room[at] == min(fitting)
         assert offset == 64 - room[at]
         room[at] -= n
+
+
+def test_the_special_token_keeps_its_id(ranks, tokenizer):
+    encode = encoder(ranks)
+    for text in ("a <|endoftext|> b", "<|endoftext|><|endoftext|>", "a  \n<|endoftext|>  b<|endoftext|", "<|endoftext|>"):  # made up
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encode("a <|endoftext|> b").count(50256) == 1
