@@ -4,7 +4,8 @@ An item may be quoted with up to ``len(item) // CHARS_PER_EDIT`` inserted, delet
 or replaced characters. Cut into one piece more than that budget, it leaves at
 least one piece unchanged wherever it is quoted. All pieces are looked up in each
 text at once; around each piece found, Myers' bit-parallel algorithm computes the
-edit distance between the item and the best matching stretch of text.
+edit distance between the item and the best matching stretch of text. Short items
+would match by chance that way; they must be quoted unchanged and as whole words.
 
 Texts are compared in lower case with every run of white space as one space.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from commentpulse.llm.frames import type_of
 
 CHARS_PER_EDIT = 15
-SHORTEST_ITEM = 20  # characters; shorter items occur by chance and are not looked for
+SHORTEST_EDITED = 20  # characters; shorter items are found only unchanged and as whole words
 BLOCK_CHARS = 8_000_000  # items looked for in one pass; bounds what is sent to the tasks
 
 
@@ -27,6 +28,15 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def edit_budget(item: str) -> int:
+    return len(item) // CHARS_PER_EDIT if len(item) >= SHORTEST_EDITED else 0
+
+
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether neither end of ``text[start:end]`` cuts through a word or number."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 def pieces(item: str, budget: int) -> list[tuple[int, str]]:
     """``budget + 1`` consecutive pieces of about equal length, with their places."""
     cuts = [len(item) * i // (budget + 1) for i in range(budget + 2)]
@@ -59,7 +69,7 @@ class Items:
     def __init__(self, items: list[tuple[object, str]]):
         self.items, where = items, {}
         for k, (_, text) in enumerate(items):
-            for at, piece in pieces(text, len(text) // CHARS_PER_EDIT):
+            for at, piece in pieces(text, edit_budget(text)):
                 where.setdefault(piece, []).append((k, at))
         self.automaton = ahocorasick.Automaton()
         for piece, places in where.items():
@@ -76,8 +86,13 @@ class Items:
                 start, item = last + 1 - size - at, self.items[k][1]
                 if (k, start) in tried or last < covered.get(k, 0):
                     continue
+                if len(item) < SHORTEST_EDITED:
+                    if whole_words(text, start, last + 1):
+                        found.append((k, 0, start, last + 1))
+                        covered[k] = last + 1
+                    continue
                 tried.add((k, start))
-                budget = len(item) // CHARS_PER_EDIT
+                budget = edit_budget(item)
                 begin = max(0, start - budget)
                 edits, end = best_match(item, text[begin:start + len(item) + budget])
                 if edits <= budget:
@@ -90,14 +105,14 @@ class Items:
 def item_blocks(benchmark: DataFrame):
     """The usable items of ``benchmark (item_id, text)`` as lists of (id, plain text) of bounded size, with the ids' type.
 
-    Null texts and those under ``SHORTEST_ITEM`` characters are left out, repeated rows taken once.
+    Null and empty texts are left out, repeated rows taken once.
     """
     items = benchmark.filter("text is not null").select("item_id", "text").distinct()
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     for number in range(blocks):
         some = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).orderBy("item_id", "text").toArrow()
         plain_items = ((i, plain(x)) for i, x in zip(some["item_id"].to_pylist(), some["text"].to_pylist()))
-        yield list(dict.fromkeys(x for x in plain_items if len(x[1]) >= SHORTEST_ITEM)), some.schema.field("item_id").type
+        yield list(dict.fromkeys(x for x in plain_items if x[1])), some.schema.field("item_id").type
 
 
 def find_quotes(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

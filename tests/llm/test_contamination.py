@@ -51,3 +51,13 @@ def test_odd_rows(table):
     kept = without_quotes(docs, items)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5]
     assert without_quotes(docs, items.limit(0)).count() == 7 and find_quotes(docs.limit(0), items).count() == 0
+
+
+def test_short_items_are_found_as_whole_words(table):
+    # Made-up questions and texts.
+    docs = table([(1, "They asked: What is  7 + 5? Nobody knew."), (2, "what is 7 + 6?"), (3, "17 + 50"), (4, "so 7 + 5, and 7 + 5"),
+                  (5, "a smallcapital city"), (6, "Capital city")], "doc_id long, text string")
+    items = table([(1, "What is 7 + 5?"), (2, "7 + 5"), (3, "capital city")], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.edits, r.start, r.end) for r in find_quotes(docs, items).collect())
+    assert got == [(1, 1, 0, 12, 26), (1, 2, 0, 20, 25), (4, 2, 0, 3, 8), (4, 2, 0, 14, 19), (6, 3, 0, 0, 12)]
+    assert sorted(r.doc_id for r in without_quotes(docs, items).collect()) == [2, 3, 5]
