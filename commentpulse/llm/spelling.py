@@ -29,10 +29,12 @@ from pyspark.sql import functions as F
 from commentpulse.sources.tables import landed
 
 LETTERS = "A-Za-zÀ-ÿ"
-HELD_WORDS = 500_000  # distinct words a task counts before it passes them on
+HELD_WORDS = 100_000  # distinct words a task counts before it passes them on
 BOUND_LETTERS = 64  # bounds of ranges are cut to this length
 SAMPLED = 40  # sampled words for each range
 BATCH_ROWS = 100_000
+PAIR_COLUMNS = ["before", "after", "id", "n", "kind"]
+WHOLE, SKIPS, LAST_SKIPS = range(3)
 RANGE_BITS = 40  # a number is that of its range, then so many bits counted within it
 
 
@@ -148,22 +150,21 @@ def _number_words(words: DataFrame, ranges: Ranges, back: Ranges) -> DataFrame:
 
 
 def _pairs(numbered: DataFrame, back: Ranges) -> DataFrame:
-    """``(before, after, id, n, skips, once)`` for every place of every word.
+    """``(before, after, id, n, kind)`` for every place of every word: ``WHOLE``, ``SKIPS`` or ``LAST_SKIPS``.
 
-    ``skips`` tells skipping pairs from whole ones. Leaving out any of several equal
-    letters in a row gives the same word: ``once`` is true for the last of them.
+    Leaving out any of several equal letters in a row gives the same word; only the last
+    of them is of the kind ``LAST_SKIPS``.
     """
     def pair(batches):
         out, size = [], 0
         for _, suffixes, (reverse, word_id, n, prefixes) in back.numbered((at, word, word, *rest) for at, word, *rest in _rows(batches)):
             before, after, length = np.array(prefixes), np.array(suffixes)[::-1], len(reverse)
             letters = np.frombuffer(reverse[::-1].encode("utf-32-le"), np.uint32)
-            skips = np.arange(2 * length + 1) < length
-            once = np.ones(2 * length + 1, bool)
-            once[:max(length - 1, 0)] = letters[1:] != letters[:-1]
+            kind = np.full(2 * length + 1, WHOLE, np.int8)
+            kind[:length] = np.where(np.append(letters[1:] != letters[:-1], True)[:length], LAST_SKIPS, SKIPS)
             out.append((np.concatenate([before[:-1], before]), np.concatenate([after[1:], after]),
-                        np.full(len(skips), word_id), np.full(len(skips), n), skips, once))
-            size += len(skips)
+                        np.full(len(kind), word_id), np.full(len(kind), n), kind))
+            size += len(kind)
             if size > BATCH_ROWS:
                 yield table(out)
                 out, size = [], 0
@@ -171,12 +172,36 @@ def _pairs(numbered: DataFrame, back: Ranges) -> DataFrame:
             yield table(out)
 
     def table(rows):
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
-                                          ["before", "after", "id", "n", "skips", "once"])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], PAIR_COLUMNS)
 
     reverse = numbered.select("back", F.reverse("word").alias("reverse"), "id", "n", "prefixes")
     return reverse.repartition("back").sortWithinPartitions("back", "reverse").mapInArrow(
-        pair, "before long, after long, id long, n long, skips boolean, once boolean")
+        pair, "before long, after long, id long, n long, kind byte")
+
+
+def _first(rows: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+    """The first of ``rows`` in each group; a row after the last where it has none."""
+    first = np.full(groups, len(group))
+    first[group[rows[::-1]]] = rows[::-1]
+    return first
+
+
+def _near_in_groups(before, after, word, n, kind):
+    """``(id, near, n, other)`` for pairs sorted by place, then most frequent word first: how many words
+    are near at that place, and the count and id of the first of them."""
+    group = np.cumsum(np.append(True, (before[1:] != before[:-1]) | (after[1:] != after[:-1]))) - 1
+    shared = np.bincount(group)[group] > 1
+    group, word, n, kind = np.unique(group[shared], return_inverse=True)[1], word[shared], n[shared], kind[shared]
+    rows, groups = np.arange(len(group)), len(group) and group[-1] + 1
+    skips, last = np.nonzero(kind != WHOLE)[0], np.nonzero(kind == LAST_SKIPS)[0]
+    top, whole, longer = _first(skips, group, groups), _first(np.nonzero(kind == WHOLE)[0], group, groups), _first(last, group, groups)
+    second = _first(skips[skips != top[group[skips]]], group, groups)
+    n_skips, n_last = np.bincount(group[skips], minlength=groups), np.bincount(group[last], minlength=groups)
+    shorter = np.where(kind == LAST_SKIPS, whole[group], len(rows))
+    near = np.where(kind == WHOLE, n_last[group], n_skips[group] - 1 + (shorter < len(rows)))
+    best = np.where(kind == WHOLE, longer[group], np.minimum(np.where(top[group] == rows, second[group], top[group]), shorter))
+    found = near > 0
+    return word[found], near[found], n[best[found]], word[best[found]]
 
 
 def _neighbours(pairs: DataFrame) -> DataFrame:
@@ -185,22 +210,25 @@ def _neighbours(pairs: DataFrame) -> DataFrame:
     Words that share a pair are summed up together instead of being paired with each
     other. They differ in one letter at one place, so there are no more than letters.
     """
-    value = "x -> struct(x.n as n, -x.id as first)"
-    groups = (pairs.groupBy("before", "after").agg(F.collect_list(F.struct("id", "n", "skips", "once")).alias("all"))
-              .filter("size(all) > 1")
-              .selectExpr("all", "filter(all, x -> x.skips) as skipping", "get(filter(all, x -> not x.skips), 0) as whole")
-              .selectExpr("all", f"transform(skipping, {value}) as others", "whole",
-                          f"transform(filter(skipping, x -> x.once), {value}) as longer")
-              .selectExpr("all", "others", "whole", "longer", "array_max(others) as top")
-              .selectExpr("explode(all) as me", "size(others) as n_others", "top",
-                          "array_max(filter(others, x -> x != top)) as second", "size(longer) as n_longer",
-                          "array_max(longer) as best_longer",
-                          "if(whole is null, null, struct(whole.n as n, -whole.id as first)) as shorter"))
-    found = groups.selectExpr(
-        "me.id as id",
-        "if(me.skips, n_others - 1 + int(me.once and shorter is not null), n_longer) as near",
-        "if(me.skips, greatest(if(top.first = -me.id, second, top), if(me.once, shorter, null)), best_longer) as best")
-    return found.filter("near > 0").groupBy("id").agg(F.sum("near").alias("n_near"), F.max("best").alias("best"))
+    def summed(columns):
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in _near_in_groups(*columns)], ["id", "near", "n", "other"])
+
+    def add_up(batches):
+        held = None
+        for batch in batches:
+            new = [c.to_numpy() for c in batch.columns]
+            held = new if held is None else [np.concatenate(c) for c in zip(held, new)]
+            # The last place may go on in the next batch.
+            ends = np.nonzero((held[0] != held[0][-1:]) | (held[1] != held[1][-1:]))[0]
+            if len(ends):
+                yield summed([c[:ends[-1] + 1] for c in held])
+                held = [c[ends[-1] + 1:] for c in held]
+        if held and len(held[0]):
+            yield summed(held)
+
+    places = pairs.repartition("before", "after").sortWithinPartitions("before", "after", F.desc("n"), "id")
+    return places.mapInArrow(add_up, "id long, near long, n long, other long").groupBy("id").agg(
+        F.sum("near").alias("n_near"), F.max(F.struct("n", (-F.col("other")).alias("first"))).alias("best"))
 
 
 def _roots(forms: DataFrame, steps: int) -> DataFrame:
