@@ -8,7 +8,8 @@ and all non-ASCII characters; everything else separates):
 * *notices* are found by an exact set-similarity join. Every text is cut into
   blocks (its lines; longer lines into overlapping windows), and a block
   matches a notice when it holds at least ``threshold`` of the notice's
-  distinct words. Words are ordered by how many blocks of the whole corpus hold
+  distinct words, among them all that name a license. If every word it shares with one
+  notice is also shared with another, and more, only the other counts. Words are ordered by how many blocks of the whole corpus hold
   them, rarest first, so that a match must share a word within short prefixes;
   length and position filters discard most of the rest before any overlap is
   counted. The filters never lose a match. A notice wrapped over line ends
@@ -48,11 +49,27 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the "
         "GNU General Public License",
     ],
-    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "lgpl": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the "
+        "GNU Lesser General Public License",
+    ],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "bsd": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ],
     "cc-by": ["Licensed under CC BY 4.0.", "licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0."],
 }
 
+# Words that name a license: a notice with one of them is not found without it.
+NAMES = frozenset({"apache", "cc", "creative", "gnu", "lesser", "mit", "mozilla", "nc"})
+
 MAX_NOTICE_WORDS = 1_000_000  # the notices' index is sent to every task
 
 _WORD_BYTES = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
@@ -106,15 +123,20 @@ class NoticeIndex:
                 for place, r in enumerate(ranks[:len(ranks) - need + 1]):
                     self.prefixes.setdefault(r, []).append((len(self.sets), place))
                 self.sets.append((label, frozenset(ranks), need, len(words)))
+        self.names = frozenset(self.rank[w.encode()] for w in NAMES if w.encode() in self.rank)
         self.prefix_words = frozenset(order[r] for r in self.prefixes)
 
-    def matches(self, words: list[bytes]) -> list[tuple[int, float]]:
-        """(notice number, share of the notice's words held) of all notices the block matches."""
+    def named(self, notice: frozenset[int], held) -> bool:
+        """Whether the names in the notice are all held."""
+        return all(r in held for r in notice & self.names)
+
+    def matches(self, words: list[bytes]) -> dict[int, frozenset[int]]:
+        """For each notice that the block matches, its words that the block holds."""
         if self.prefix_words.isdisjoint(words):
-            return []
+            return {}
         # Words outside all notices can't add to an overlap and are left out.
         ranks = sorted({self.rank[w] for w in words if w in self.rank})
-        found, seen = [], set()
+        found, seen = {}, set()
         for at, r in enumerate(ranks):
             for k, place in self.prefixes.get(r, ()):
                 _, notice, need, _ = self.sets[k]
@@ -123,16 +145,16 @@ class NoticeIndex:
                 seen.add(k)  # the first common word bounds the overlap
                 if 1 + min(len(ranks) - at, len(notice) - place) - 1 < need:
                     continue
-                common = len(notice.intersection(ranks))
-                if common >= need:
-                    found.append((k, common / len(notice)))
+                common = notice.intersection(ranks)
+                if len(common) >= need and self.named(notice, common):
+                    found[k] = common
         return found
 
-    def wrapped(self, k: int, lines: list[list[bytes]], alone: set[int]) -> list[float]:
-        """Shares held of notice ``k`` where it runs over a line end, outside the lines that match it ``alone``."""
+    def wrapped(self, k: int, lines: list[list[bytes]], alone: set[int]) -> list[tuple[int, frozenset[int]]]:
+        """Where notice ``k`` runs over a line end, outside the lines that match it ``alone``, and its words held there."""
         _, notice, need, size = self.sets[k]
         words = ((number, w) for number, line in enumerate(lines) for w in line)
-        near, held, shares, begin = deque(), Counter(), [], -size
+        near, held, found, begin = deque(), Counter(), [], -size
         for at, (number, word) in enumerate(words):
             if (r := self.rank.get(word)) not in notice:
                 continue
@@ -144,15 +166,20 @@ class NoticeIndex:
                 if not held[gone]:
                     del held[gone]
             start, first, _ = near[0]
-            if len(held) < need or first == number or any(n in alone for _, n, _ in near):
+            if len(held) < need or first == number or not self.named(notice, held) or any(n in alone for _, n, _ in near):
                 continue
-            share = len(held) / len(notice)
-            if start < begin + size:  # still the same place
-                shares[-1] = max(shares[-1], share)
-            else:
-                shares.append(share)
+            if start >= begin + size:
+                found.append((start, frozenset(held)))
                 begin = start
-        return shares
+            elif len(held) > len(found[-1][1]):  # still the same place
+                found[-1] = (begin, frozenset(held))
+        return found
+
+    def _labels(self, matched: dict[int, frozenset[int]], others=()) -> list[tuple[str, float]]:
+        """(label, share) of the notices matched, without those whose words all belong to a longer match."""
+        held = [*matched.values(), *others]
+        return [(self.sets[k][0], len(common) / len(self.sets[k][1])) for k, common in matched.items()
+                if not any(common < other for other in held)]
 
     def places(self, text: bytes, longest: int) -> list[list[tuple[str, float]]]:
         """(label, share) of the notices matched, for each block or wrapped place of a normalized text that matches any."""
@@ -160,13 +187,16 @@ class NoticeIndex:
         for number, line in enumerate(lines):
             for block in windows(line, longest):
                 if matched := self.matches(block):
-                    found.append([(self.sets[k][0], share) for k, share in matched])
-                    for k, _ in matched:
+                    found.append(self._labels(matched))
+                    for k in matched:
                         alone.setdefault(k, set()).add(number)
         if len(lines) > 1:
-            near = {k for block in windows(text.split(), longest) for k, _ in self.matches(block)}
-            found += [[(self.sets[k][0], share)] for k in sorted(near) for share in self.wrapped(k, lines, alone.get(k, set()))]
-        return found
+            near = {k for block in windows(text.split(), longest) for k in self.matches(block)}
+            over = [(at, k, held) for k in sorted(near) for at, held in self.wrapped(k, lines, alone.get(k, set()))]
+            for at, k, held in over:
+                beside = [other for start, _, other in over if abs(start - at) < longest]
+                found.append(self._labels({k: held}, beside))
+        return [labels for labels in found if labels]
 
 
 def _longest(notices) -> int:

@@ -1,34 +1,31 @@
 import re
-from itertools import product
-
-from commentpulse.llm.licenses import NOTICES, blocks, normalized, scan_licenses
-
-# Made-up texts.
-TEXTS = [
-    "Some prose.\nReleased under the MIT License.\nMore prose, MIT license again.",
-    "Licensed under CC BY-NC 4.0.",
-    "the GNU General\nPublic License, version 3",  # the phrase runs over a line end
-    "mit licenses are not meant",
-    "",
-    None,
-    " ".join(f"w{i}" for i in range(3000)) + " Licensed under the Apache License, Version 2.0 " + "x " * 500,
-    "Größe MIT License ÄÖ",
-]
-
-
-def brute_labels(text, threshold=0.8):
-    longest = max(len(normalized(t.encode()).split()) for ts in NOTICES.values() for t in ts)
-    found = set()
-    for block, (label, notices) in product(list(blocks(normalized((text or "").encode()), longest)), NOTICES.items()):
-        for notice in notices:
-            words = set(normalized(notice.encode()).split())
-            if len(words & set(block)) >= threshold * len(words) - 1e-9:
-                found.add(label)
-    return found
-
-
-def test_labels_and_places_equal_brute_force(spark, table):
-    rows = [(i, t) for i, t in enumerate(TEXTS)] + [(0, TEXTS[0]), (None, TEXTS[1])]
+
+from commentpulse.llm.licenses import scan_licenses
+
+# Made-up texts, and the labels a reader would give them.
+TEXTS = {
+    "Some prose.\nReleased under the MIT License.\nMore prose, MIT license again.": "mit",
+    "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+    "Licensed under CC BY 4.0.": "cc-by",
+    "Written by\nLicensed under CC BY-NC 4.0.\nfor all": "cc-by-nc",
+    "Released under the Apache License.": "apache",
+    "The album was released under the label's own license.": "",
+    "the GNU General\nPublic License, version 3": "gpl",  # the phrase runs over a line end
+    "mit licenses are not meant": "",
+    "": "",
+    None: "",
+    " ".join(f"w{i}" for i in range(200_000)) + " Licensed under the Apache License, Version 2.0 " + "x " * 500: "apache",
+    "Größe MIT License ÄÖ": "mit",
+    "Released under the MIT License. Licensed under the Apache License, Version 2.0.": "apache,mit",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby\n"
+    "granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+}
+
+
+def test_labels_and_places(spark, table):
+    texts = list(TEXTS)
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
     got = scan_licenses(table(rows, "doc_id long, text string")).collect()
     assert len(got) == len(rows)
     for r, (doc_id, text) in zip(sorted(got, key=lambda r: (r.doc_id is None, r.doc_id)), sorted(rows, key=lambda r: (r[0] is None, r[0]))):
@@ -36,8 +33,7 @@ def test_labels_and_places_equal_brute_force(spark, table):
         at = [i for p in ("mit license", "apache license", "general public license") for i in range(len(words))
               if words[i:i + len(p.split())] == p.split()]
         assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(at), min(at, default=None), max(at, default=None))
-        base = set(filter(None, r.base_labels.split(",")))
-        assert set(filter(None, r.labels.split(","))) == base | brute_labels(text)
+        assert r.labels == TEXTS[text], text
         assert 0 <= r.score <= 1 and (r.score > 0) == bool(r.labels)
 
 

@@ -28,3 +28,12 @@ def test_no_documents(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, f"{data_root}/sf0.001")
         assert docs.count() == 0
+
+
+def test_near_duplicates_that_share_an_id(spark):
+    a, b = "one text about a river and its long way to the sea", "quite another text that nobody else has written so far"
+    rows = [(3, a), (5, a), (5, b), (5, b), (None, b + " indeed"), (None, a), (7, None)]
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string")
+        kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+        assert sorted((r.text or "") for r in kept.collect()) == sorted(["", a, b, b + " indeed"])
