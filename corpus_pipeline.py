@@ -38,9 +38,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; rows without an id can't be compared and stay."""
-    kept = simhash.near_duplicates(docs).filter("component_id is not null").select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    """One document of each group, that with the smallest id; rows with equal id and text become one.
+
+    Different texts under one id, or without an id, are told apart by their hash.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    name = "row_" + "_".join(docs.columns)
+    kept = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text")).select(F.col("component_id").alias(name)).distinct()
+    return docs.withColumn(name, row).join(kept, name, "left_semi").dropDuplicates([name]).select(docs.columns)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
