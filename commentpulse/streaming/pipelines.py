@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from commentpulse.functions.scoring import likes_tenths
 from commentpulse.functions.time import DAY, HOUR, MONTH, WEEK, day_slot, epoch_millis, epoch_seconds_of, event_time
-from commentpulse.operators.authors import replies_received, resolve_parents
+from commentpulse.operators.authors import replies_received
 from commentpulse.operators.filters import is_direct, is_reply
 from commentpulse.operators.histogram import SLOT_COLUMNS
 from commentpulse.operators.ratings import likes_with_replies
@@ -216,27 +216,34 @@ def histogram_results(spark: SparkSession, root: str) -> DataFrame:
     return read_results(spark, f"{root}/results").select("size", *HISTOGRAM_COLUMNS)
 
 
-# Top users: daily facts, the author index as a table, stored daily scores.
+# Top users: daily facts, with parents' authors found as comments arrive.
 
-def daily_fact_stream(comments: DataFrame, delay: str) -> DataFrame:
-    """Per closed day: likes per user, replies per parent, and author facts.
+def daily_fact_stream(comments: DataFrame, known_authors: DataFrame, delay: str) -> DataFrame:
+    """Per closed day: likes per user, replies per parent, and the author of each such parent.
 
-    Each comment becomes up to three tagged facts; one aggregate keyed by
-    (day, kind, key, version) holds them, so all facts of a day close together.
+    Every (day, parent) that is replied to meets the versions of its parent in a join
+    whose state holds them, so no stored index is read when a day closes. A parent may
+    arrive after its replies, until their day closes. ``known_authors`` is a stream of
+    author facts ``(comment_id, create_date, user_id)`` from before the comments.
     """
-    def fact(kind, key, version=F.lit(0), user=F.lit(None), likes=F.lit(None)):
-        return F.struct(F.lit(kind).alias("kind"), key.cast("bigint").alias("key"), version.cast("bigint").alias("version"),
-                        user.cast("bigint").alias("user"), likes.cast("double").alias("likes"))
-
-    facts = F.array(
-        fact("likes", F.col("user_id"), likes=likes_tenths()),
-        fact("author", F.col("comment_id"), F.col("create_date"), F.col("user_id")),
-        F.when(is_reply(), fact("reply", F.col("in_reply_to"))))
-    tagged = with_event_time(comments, delay).select(
-        "event_time", F.inline(F.filter(facts, lambda x: x.isNotNull())))
-    g = (tagged.groupBy(_window(DAY).alias("w"), "kind", "key", "version")
-               .agg(F.count("*").alias("n"), F.sum("likes").alias("likes"), F.max("user").alias("user")))
-    return g.select(epoch_seconds_of("w.start").alias(WINDOW), "kind", "key", "version", "n", "likes", "user")
+    timed = with_event_time(comments, delay)
+    replied_to = F.when(is_reply(), F.struct(F.lit("reply").alias("kind"), F.col("in_reply_to").alias("key"), F.lit(0.0).alias("likes")))
+    facts = F.array(F.struct(F.lit("likes").alias("kind"), F.col("user_id").alias("key"), likes_tenths().alias("likes")), replied_to)
+    sums = (timed.select("event_time", F.inline(F.filter(facts, lambda x: x.isNotNull())))
+            .groupBy(_window(DAY).alias("w"), "kind", "key").agg(F.count("*").alias("n"), F.sum("likes").alias("likes")))
+
+    # Naming the event time keeps Spark from filtering before it has noted the time of every row.
+    is_timed_reply = F.col("depth") + F.hour("event_time") * 0 > 1
+    parents = timed.filter(is_timed_reply).select(_window(DAY).alias("w"), F.col("in_reply_to").alias("key")).dropDuplicates(["w", "key"])
+    versions = comments.select("comment_id", "create_date", "user_id").unionByName(known_authors)
+    authors = (parents.join(versions, (F.col("key") == F.col("comment_id")) & (F.col("create_date") < epoch_seconds_of("w.end")))
+               .groupBy("w", "key").agg(F.max(F.struct("create_date", "user_id")).alias("best")))
+
+    day = epoch_seconds_of("w.start").alias(WINDOW)
+    none = F.lit(None)
+    return sums.select(day, "kind", "key", "n", "likes", none.cast("bigint").alias("user")).unionByName(
+        authors.select(day, F.lit("author").alias("kind"), "key", none.cast("bigint").alias("n"), none.cast("double").alias("likes"),
+                       F.col("best.user_id").alias("user")))
 
 
 def user_levels() -> list[Level]:
@@ -244,17 +251,14 @@ def user_levels() -> list[Level]:
     return [Level("24h", DAY), Level("7d", WEEK, sums), Level("30d", MONTH, sums)]
 
 
-def daily_scores_from_facts(spark: SparkSession, facts: DataFrame, index_path: str, batch_id: int) -> DataFrame:
-    """Store the batch's author facts, then score its days against the index."""
-    authors = facts.filter(F.col("kind") == "author").select(
-        F.col("key").alias("comment_id"), F.col("version").alias("create_date"), F.col("user").alias("user_id"))
-    index_table.add_facts(index_path, authors, f"closed-{batch_id}")
-    likes = facts.filter(F.col("kind") == "likes").select(WINDOW, F.col("key").alias("user_id"),
-                                                          F.col("likes").alias("likes_tenths"))
-    counts = facts.filter(F.col("kind") == "reply").select(WINDOW, F.col("key").alias("parent_id"),
-                                                           "n")
-    received = replies_received(resolve_parents(counts, index_table.read_index(spark, index_path), DAY))
-    return likes_with_replies(likes, received)
+def daily_scores(facts: DataFrame) -> DataFrame:
+    """Likes and replies received per user, from the facts of whole days."""
+    def of_kind(kind: str, *columns) -> DataFrame:
+        return facts.filter(F.col("kind") == kind).select(WINDOW, *columns)
+
+    likes = of_kind("likes", F.col("key").alias("user_id"), F.col("likes").alias("likes_tenths"))
+    resolved = of_kind("reply", "key", "n").join(of_kind("author", "key", F.col("user").alias("user_id")), [WINDOW, "key"])
+    return likes_with_replies(likes, replies_received(resolved))
 
 
 def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay: str,
@@ -262,7 +266,11 @@ def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay:
                         interval: str | None = None, json_dir: str | None = None,
                         names: dict[str, str] | None = None, sinks: SinkSettings = SinkSettings(),
                            delivered: Delivered | None = None) -> StreamingQuery:
-    """Top users per day, week and whole-week 30 days, with the author index kept as a table."""
+    """Top users per day, week and whole-week 30 days.
+
+    ``snapshot`` is an earlier author index ``(comment_id, user_id)``. It is stored when
+    the pipeline first starts and taken in with the first comments.
+    """
     spark = comments.sparkSession
     index_path = f"{root}/index"
     if not index_table.exists(spark, index_path):
@@ -275,7 +283,7 @@ def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay:
         if facts.isEmpty():
             facts.unpersist()
             return
-        closed = store.add_batch(daily_scores_from_facts(spark, facts, index_path, batch_id), batch_id)
+        closed = store.add_batch(daily_scores(facts), batch_id)
         ranked = _union([users.ranked_users(df).withColumn("size", F.lit(size))
                          for size, df in closed.items()]).persist()
         write_batch_results(ranked_entries(ranked, F.col("user_id").cast("string"), F.col("rating")),
@@ -288,7 +296,7 @@ def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay:
         store.release(closed)
         facts.unpersist()
 
-    w = (daily_fact_stream(comments, delay).writeStream.outputMode("append")
+    w = (daily_fact_stream(comments, index_table.snapshot_stream(spark, index_path), delay).writeStream.outputMode("append")
          .option("checkpointLocation", checkpoint).foreachBatch(on_batch))
     return _trigger(w, available_now, interval).start()
 
