@@ -36,7 +36,8 @@ from commentpulse.plans.histograms import HISTOGRAM_COLUMNS
 from commentpulse.sources import current_table, index_table
 from commentpulse.sources.ingest import decoded_comments
 from commentpulse.sources.sinks import SinkSettings, write_json_lines, write_sinks
-from commentpulse.streaming.cascade import Level, WindowStore, read_results, write_batch_results
+from commentpulse.streaming.batch_log import BatchLog
+from commentpulse.streaming.cascade import Level, WindowStore
 
 
 Delivered = Callable[[dict[str, DataFrame]], None]
@@ -92,7 +93,7 @@ def deliver_batch(wide_by_size: dict[str, DataFrame], names: dict[str, str] | No
 
 
 def ranked_results(spark: SparkSession, root: str) -> DataFrame:
-    return read_results(spark, f"{root}/ranked").select("size", "ts", "position", "item", "value")
+    return BatchLog(spark, f"{root}/ranked").read().select("size", "ts", "position", "item", "value")
 
 
 def windowed_article_counts(comments: DataFrame, delay: str, size: int = HOUR) -> DataFrame:
@@ -131,7 +132,7 @@ def start_article_pipeline(comments: DataFrame, root: str, checkpoint: str, dela
     """Top articles per hour, day and week; optionally JSON lines per result name in ``json_dir``."""
     spark = comments.sparkSession
     store = WindowStore(spark, root, article_levels(), ["article_id"])
-    results = f"{root}/results"
+    results, entries = (BatchLog(spark, f"{root}/{name}", ["size"]) for name in ("results", "ranked"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()  # before the first look at it, which would compute its state twice
@@ -141,10 +142,10 @@ def start_article_pipeline(comments: DataFrame, root: str, checkpoint: str, dela
         closed = store.add_batch(batch, batch_id)
         ranked = _union([articles.ranked_articles(df).withColumn("size", F.lit(size))
                          for size, df in closed.items()]).persist()
-        write_batch_results(ranked_entries(ranked, F.col("article_id"), F.col("n")), f"{root}/ranked", batch_id)
+        entries.write(ranked_entries(ranked, F.col("article_id"), F.col("n")), batch_id)
         wide = {size: articles.wide_top_articles(ranked.filter(F.col("size") == size)).withColumn("size", F.lit(size))
                 for size in closed}
-        write_batch_results(_union(list(wide.values())), results, batch_id)
+        results.write(_union(list(wide.values())), batch_id)
         deliver_batch(wide, names, json_dir, sinks, batch_id, delivered)
         ranked.unpersist()
         store.release(closed)
@@ -164,7 +165,7 @@ def article_rollups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def article_results(spark: SparkSession, root: str) -> DataFrame:
-    return read_results(spark, f"{root}/results").select("size", *articles.WIDE_COLUMNS)
+    return BatchLog(spark, f"{root}/results").read().select("size", *articles.WIDE_COLUMNS)
 
 
 # Slot histograms: days merged into weeks and whole-week 30-day windows.
@@ -191,7 +192,7 @@ def start_histogram_pipeline(comments: DataFrame, root: str, checkpoint: str, de
     """Slot histograms per day, week and whole-week 30 days; optionally JSON lines per result name."""
     spark = comments.sparkSession
     store = WindowStore(spark, root, histogram_levels(), [])
-    results = f"{root}/results"
+    results = BatchLog(spark, f"{root}/results", ["size"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -202,7 +203,7 @@ def start_histogram_pipeline(comments: DataFrame, root: str, checkpoint: str, de
                      .select(WINDOW, epoch_millis(WINDOW).alias("ts"), *SLOT_COLUMNS))
         closed = store.add_batch(days, batch_id)
         wide = {size: df.select(F.lit(size).alias("size"), *HISTOGRAM_COLUMNS) for size, df in closed.items()}
-        write_batch_results(_union(list(wide.values())), results, batch_id)
+        results.write(_union(list(wide.values())), batch_id)
         deliver_batch(wide, names, json_dir, sinks, batch_id, delivered)
         store.release(closed)
         batch.unpersist()
@@ -213,7 +214,7 @@ def start_histogram_pipeline(comments: DataFrame, root: str, checkpoint: str, de
 
 
 def histogram_results(spark: SparkSession, root: str) -> DataFrame:
-    return read_results(spark, f"{root}/results").select("size", *HISTOGRAM_COLUMNS)
+    return BatchLog(spark, f"{root}/results").read().select("size", *HISTOGRAM_COLUMNS)
 
 
 # Top users: daily facts, with parents' authors found as comments arrive.
@@ -276,7 +277,7 @@ def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay:
     if not index_table.exists(spark, index_path):
         index_table.create_index(spark, index_path, snapshot)
     store = WindowStore(spark, f"{root}/scores", user_levels(), ["user_id"])
-    results = f"{root}/results"
+    results, entries = (BatchLog(spark, f"{root}/{name}", ["size"]) for name in ("results", "ranked"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         facts = batch.persist()
@@ -286,11 +287,10 @@ def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay:
         closed = store.add_batch(daily_scores(facts), batch_id)
         ranked = _union([users.ranked_users(df).withColumn("size", F.lit(size))
                          for size, df in closed.items()]).persist()
-        write_batch_results(ranked_entries(ranked, F.col("user_id").cast("string"), F.col("rating")),
-                            f"{root}/ranked", batch_id)
+        entries.write(ranked_entries(ranked, F.col("user_id").cast("string"), F.col("rating")), batch_id)
         wide = {size: users.wide_top_users(ranked.filter(F.col("size") == size)).withColumn("size", F.lit(size))
                 for size in closed}
-        write_batch_results(_union(list(wide.values())), results, batch_id)
+        results.write(_union(list(wide.values())), batch_id)
         deliver_batch(wide, names, json_dir, sinks, batch_id, delivered)
         ranked.unpersist()
         store.release(closed)
@@ -302,7 +302,7 @@ def start_user_pipeline(comments: DataFrame, root: str, checkpoint: str, delay:
 
 
 def user_results(spark: SparkSession, root: str) -> DataFrame:
-    return read_results(spark, f"{root}/results").select("size", *users.WIDE_COLUMNS)
+    return BatchLog(spark, f"{root}/results").read().select("size", *users.WIDE_COLUMNS)
 
 
 # Ingest and the author index.

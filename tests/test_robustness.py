@@ -1,15 +1,17 @@
 """Absurd input, repeated work and failed reads. All messages here are made up."""
 
 import json
+import os
 
 import pytest
 
-from commentpulse.operators.authors import author_index
+from commentpulse.operators.authors import author_index, resolve_parents
 from commentpulse.plans.jobs import read_landed, run_job
 from commentpulse.sources import index_table
 from commentpulse.sources.ingest import decode_messages
 from commentpulse.sources.sinks import print_rows
 from commentpulse.streaming import pipelines
+from commentpulse.streaming.batch_log import BatchLog
 from commentpulse.streaming.cascade import WindowStore
 from commentpulse.streaming.sources import MESSAGE_SCHEMA
 
@@ -45,7 +47,7 @@ def test_console_prints_every_row(spark, capsys):
 def test_index_is_written_by_many_tasks_and_replays_change_nothing(spark, scratch):
     path = f"{scratch}/index"
     index_table.create_index(spark, path, spark.range(5000).selectExpr("id as comment_id", "id % 9 as user_id").repartition(6))
-    assert len(spark.read.parquet(f"{path}/batch=snapshot").inputFiles()) == 6
+    assert len(index_table.read_index(spark, path).inputFiles()) == 8  # one for each bucket
     comments = spark.range(4000, 6000).selectExpr("id as comment_id", "id as create_date", "id % 5 as user_id")
     for _ in range(2):
         index_table.add_comments(path, comments, "1")
@@ -56,16 +58,34 @@ def test_index_is_written_by_many_tasks_and_replays_change_nothing(spark, scratc
     assert latest == {i: i % 9 for i in range(5000)} | new
 
 
+def test_lookup_moves_only_the_reply_counts(spark, scratch):
+    path = f"{scratch}/index"
+    index_table.create_index(spark, path, spark.range(100).selectExpr("id as comment_id", "id as user_id"))
+    counts = spark.createDataFrame([(0, 5, 2), (0, 7, 1), (0, 400, 1)], "window_start BIGINT, parent_id BIGINT, n BIGINT")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = resolve_parents(counts, index_table.read_index(spark, path), 86400)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.parent_id, r.user_id) for r in found.collect()) == [(5, 5), (7, 7)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    join = plan[plan.index("SortMergeJoin"):].splitlines()
+    index_side = next(i for i, line in enumerate(join) if "FileScan" in line)
+    assert "Bucketed: true" in join[index_side] and sum("Exchange" in line for line in join) == 1
+
+
 def test_unreadable_progress_fails_the_batch(spark, scratch):
     store = WindowStore(spark, f"{scratch}/store", pipelines.article_levels(), ["article_id"])
     hours = lambda rows: spark.createDataFrame(rows, "window_start BIGINT, article_id STRING, n BIGINT")
     store.add_batch(hours([(0, "a", 2)]), 0)
-    sound, store.progress_path = store.progress_path, lambda: f"{scratch}/broken"
-    with open(f"{scratch}/broken", "w") as f:
-        f.write("not a table")
+    sound, store.progress = store.progress, BatchLog(spark, f"{scratch}/broken")
+    os.makedirs(f"{scratch}/broken/batches=0-0")
+    for name in ("_SUCCESS", "part-0.parquet"):
+        with open(f"{scratch}/broken/batches=0-0/{name}", "w") as f:
+            f.write("not a table")
     with pytest.raises(Exception):
         store.add_batch(hours([(90000, "a", 1)]), 1)
-    store.progress_path = sound
+    store.progress = sound
     store.add_batch(hours([(90000, "a", 1)]), 1)
     assert [tuple(r) for r in store.read_level("24h").collect()] == [(0, "a", 2)]
 
