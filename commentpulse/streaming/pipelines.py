@@ -40,6 +40,7 @@ from commentpulse.streaming.batch_log import BatchLog
 from commentpulse.streaming.cascade import Level, WindowStore
 
 
+STAGES = "stages"  # under this name the ingest stream reports messages read, decoded and dropped
 Delivered = Callable[[dict[str, DataFrame]], None]
 LAST_TIMESTAMP = 2 ** 63 // 1_000_000 - 2 * MONTH  # epoch seconds
 
@@ -310,7 +311,7 @@ def user_results(spark: SparkSession, root: str) -> DataFrame:
 def start_ingest(messages: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                  interval: str | None = None) -> StreamingQuery:
     """Append every decodable message as a typed record, exactly once, with the time its batch took it in."""
-    decoded = decoded_comments(messages, extra=("received_at",)).withColumn("taken_in", F.current_timestamp())
+    decoded = decoded_comments(messages, extra=("received_at",), stages=STAGES).withColumn("taken_in", F.current_timestamp())
     w = decoded.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start(out)
 
@@ -341,8 +342,10 @@ def start_current_comments(comments: DataFrame, path: str, checkpoint: str, avai
 
 
 class BatchRates(StreamingQueryListener):
-    """Notes rows and rows per second of every micro-batch, a few numbers each.
+    """Notes what every micro-batch reports of itself, a few numbers each.
 
+    These are its rows and rows per second; messages ``read``, ``decoded`` and ``dropped``
+    where the stream decodes; and ``late`` rows, those that came after their window closed.
     A query itself remembers only its latest batches. Add the listener to
     ``spark.streams`` before the query starts.
     """
@@ -355,9 +358,11 @@ class BatchRates(StreamingQueryListener):
 
     def onQueryProgress(self, event) -> None:
         p = event.progress
+        stages = p.observedMetrics.get(STAGES)
         self.batches[str(p.id), p.batchId] = {
             "batch": p.batchId, "rows": p.numInputRows, "input_per_sec": p.inputRowsPerSecond,
-            "processed_per_sec": p.processedRowsPerSecond}
+            "processed_per_sec": p.processedRowsPerSecond,
+            "late": sum(o.numRowsDroppedByWatermark for o in p.stateOperators), **(stages.asDict() if stages else {})}
 
     def onQueryIdle(self, event) -> None:
         pass

@@ -20,10 +20,12 @@ def hourly_counts(spark, scratch, batches, delay="0 seconds"):
     feed = FileFeed(spark, f"{scratch}/in")
     for b in batches:
         feed.add([at(t, 1000 * feed.n + i + 1) for i, t in enumerate(b)])
+    reports = P.BatchRates()
+    spark.streams.addListener(reports)
     q = P.start_window_counts(comment_file_stream(spark, feed.folder), f"{scratch}/out", f"{scratch}/chk", delay)
     q.awaitTermination()
-    dropped = sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) for p in q.recentProgress
-                  if p.get("stateOperators"))
+    dropped = {r["batch"]: r["late"] for r in reports.of(q) if r["late"]}
+    spark.streams.removeListener(reports)
     got = {r.ts // 1000: r.n for r in spark.read.parquet(f"{scratch}/out").collect()}
     return got, dropped
 
@@ -41,7 +43,7 @@ def test_late_row_in_the_next_batch_still_counts(spark, scratch):
 def test_row_a_batch_later_is_dropped(spark, scratch):
     got, dropped = hourly_counts(spark, scratch, [[10, 4000], [4100], [20, 3700], [END]])
     assert got == {0: 1, 3600: 3}
-    assert dropped == 1
+    assert dropped == {2: 1}
 
 
 def closing(t, cid):
