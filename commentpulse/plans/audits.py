@@ -44,17 +44,17 @@ def unresolved_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     return unresolved_replies(article_comments(spark, data_dir), comment_authors(spark, data_dir))
 
 
-def parent_authors(comments: DataFrame, authors: DataFrame | None, size: int = DAY) -> DataFrame:
-    """Every reply row with its parent's author as visible by the end of its window, or null.
+def parent_authors(comments: DataFrame, authors: DataFrame | None, size: int = DAY, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every reply row with its parent's author as visible by the end of its window, or null, and ``extra`` columns.
 
     Parents are resolved once per (window, parent) and joined back, so a
     popular parent is looked up once per window, and each reply keeps one row.
     """
-    r = replies(comments).select("comment_id", "in_reply_to", window_start("create_date", size).alias(WINDOW))
+    r = replies(comments).select("comment_id", "in_reply_to", window_start("create_date", size).alias(WINDOW), *extra)
     pairs = r.groupBy(WINDOW, F.col("in_reply_to").alias("parent_id")).agg(F.count(F.lit(1)).alias("n"))
     resolved = resolve_parents(pairs, author_candidates(comments, authors), size)
     found = resolved.select(WINDOW, F.col("parent_id").alias("in_reply_to"), F.col("user_id").alias("parent_user_id"))
-    return r.join(found, [WINDOW, "in_reply_to"], "left").select("comment_id", "in_reply_to", "parent_user_id")
+    return r.join(found, [WINDOW, "in_reply_to"], "left").select("comment_id", "in_reply_to", "parent_user_id", *extra)
 
 
 def reply_parent_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from commentpulse.sources.tables import COMMENT_COLUMNS, COMMENT_SCHEMA
 
 
-def last_arrivals(comments: DataFrame) -> DataFrame:
-    """The whole row that arrived last for each ``comment_id``; of several, the greatest, column by column."""
-    row = F.struct(F.col("received_at").alias("arrival"), *COMMENT_COLUMNS)
-    return comments.groupBy("comment_id").agg(F.max(row).alias("last")).select(*(F.col("last")[c].alias(c) for c in COMMENT_COLUMNS))
+def last_arrivals(comments: DataFrame, through: str = COMMENT_COLUMNS[-1]) -> DataFrame:
+    """The whole row that arrived last for each ``comment_id``; of several, the greatest, column by column.
+
+    Only the columns up to ``through`` are returned and read; later ones can't change them.
+    """
+    columns = COMMENT_COLUMNS[:COMMENT_COLUMNS.index(through) + 1]
+    row = F.struct(F.col("received_at").alias("arrival"), *columns)
+    return comments.groupBy("comment_id").agg(F.max(row).alias("last")).select(*(F.col("last")[c].alias(c) for c in columns))
 
 
 def add_arrivals(path: str, comments: DataFrame, batch_id: int) -> None:

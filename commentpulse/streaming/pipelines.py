@@ -31,7 +31,7 @@ from commentpulse.operators.filters import is_direct, is_reply
 from commentpulse.operators.histogram import SLOT_COLUMNS
 from commentpulse.operators.ratings import likes_with_replies
 from commentpulse.operators.windows import WINDOW
-from commentpulse.plans import articles, users
+from commentpulse.plans import articles, users, visits
 from commentpulse.plans.histograms import HISTOGRAM_COLUMNS
 from commentpulse.sources import current_table, index_table
 from commentpulse.sources.ingest import decoded_comments
@@ -341,6 +341,24 @@ def start_current_comments(comments: DataFrame, path: str, checkpoint: str, avai
     return _trigger(comments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch), available_now, interval).start()
 
 
+def start_user_visits(comments: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                      interval: str | None = None) -> StreamingQuery:
+    """Keep what the visits of users are made of, late comments included; :func:`write_visits` makes the table."""
+    spark = comments.sparkSession
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        BatchLog(spark, path).write(batch.distinct(), batch_id)
+
+    rows = comments.select("user_id", "create_date", "comment_id", "article_id")
+    return _trigger(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch), available_now, interval).start()
+
+
+def write_visits(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Write one row per visit, over all comments that have arrived, to the new folder ``target``, and read it."""
+    visits.user_visits(BatchLog(spark, path).read(visits.VISIT_ROW)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 class BatchRates(StreamingQueryListener):
     """Notes what every micro-batch reports of itself, a few numbers each.
 
