@@ -56,8 +56,9 @@ def has_window(seconds: str | Column) -> Column:
 
 
 def event_time(seconds: str | Column) -> Column:
-    """The instant ``seconds`` after 1970-01-01 00:00:00 UTC, as a TIMESTAMP."""
-    return F.timestamp_seconds(as_col(seconds))
+    """The instant ``seconds`` after 1970-01-01 00:00:00 UTC, as a TIMESTAMP; null where none, or no window around it, can hold it."""
+    s, limit = as_col(seconds), 2 ** 63 // 1_000_000 - 2 * MONTH
+    return F.when(s.between(-limit, limit), F.timestamp_seconds(s))
 
 
 def day_slot(seconds: str | Column) -> Column:

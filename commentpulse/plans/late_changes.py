@@ -37,9 +37,9 @@ def late_changes(comments: DataFrame, authors: DataFrame | None) -> DataFrame:
     """
     seen = landed(with_arrival_watermark(comments.select(*_USED)), "arrivals")
     known = author_candidates(seen, authors)
-    complete = compute_results(seen, authors, author_facts=known).long_union()
-    hourly = compute_results(seen.filter(in_order(HOUR)), authors, ("articles",)).long_union()
-    daily = compute_results(seen.filter(in_order(DAY)), authors, ("histograms", "users"), author_facts=known).long_union()
+    complete = compute_results(seen, authors, author_facts=known).stored_entries()
+    hourly = compute_results(seen.filter(in_order(HOUR)), authors, ("articles",)).stored_entries()
+    daily = compute_results(seen.filter(in_order(DAY)), authors, ("histograms", "users"), author_facts=known).stored_entries()
     rest = hourly.unionByName(daily).select(*ENTRY, F.col("item").alias("item_in_order"), F.col("value").alias("value_in_order"))
     same = F.col("item").eqNullSafe(F.col("item_in_order")) & F.col("value").eqNullSafe(F.col("value_in_order"))
     return complete.join(rest, ENTRY, "full_outer").filter(~same).select(*LONG_COLUMNS, "item_in_order", "value_in_order")

@@ -95,3 +95,10 @@ def test_scans_are_pruned(spark, data_root):
     plan = top_articles_30d(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<article_id:string,create_date:bigint>" in plan and "IsNotNull(article_id)" in plan
     assert "Python" not in plan and "Cartesian" not in plan
+
+
+def test_times_that_no_timestamp_can_hold(spark):
+    """Made-up times in the wrong unit, as a sender may deliver them."""
+    from commentpulse.functions.time import event_time
+    times = spark.createDataFrame([(0,), (1_650_000_000 * 10 ** 9,), (-2 ** 63,), (2 ** 63 - 1,), (None,)], "t BIGINT")
+    assert [r.e is None for r in times.select(event_time("t").alias("e")).collect()] == [False, True, True, True, True]
