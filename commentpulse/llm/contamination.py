@@ -3,8 +3,9 @@
 An item may be quoted with up to ``len(item) // CHARS_PER_EDIT`` inserted, deleted
 or replaced characters. Cut into one piece more than that budget, it leaves at
 least one piece unchanged wherever it is quoted. All pieces are looked up in each
-text at once; around each piece found, Myers' bit-parallel algorithm computes the
-edit distance between the item and the best matching stretch of text. Short items
+text at once. Of pieces half as long, more than the budget must then stand about where
+the item has them; if so, Myers' bit-parallel algorithm computes the edit distance
+between the item and the best matching stretch of text. Short items
 would match by chance that way; they must be quoted unchanged and as whole words.
 
 Texts are compared in lower case with every run of white space as one space.
@@ -75,6 +76,20 @@ class Items:
         for piece, places in where.items():
             self.automaton.add_word(piece, (len(piece), places))
         self.automaton.make_automaton()
+        self.halves = [pieces(text, 2 * edit_budget(text) + 1) for _, text in items]
+
+    def likely(self, k: int, text: str, start: int) -> bool:
+        """Whether item ``k`` can stand near ``start`` within its budget.
+
+        An edit changes one of the short pieces at most and moves those behind it by one.
+        """
+        budget = missing = edit_budget(self.items[k][1])
+        for at, piece in self.halves[k]:
+            if text.find(piece, max(0, start + at - budget), max(0, start + at + len(piece) + budget)) < 0:
+                missing -= 1
+                if missing < 0:
+                    return False
+        return True
 
     def quotes(self, text: str) -> list[tuple[int, int, int, int]]:
         """(item number, edits, start, end) of each quote in a plain text."""
@@ -92,6 +107,8 @@ class Items:
                         covered[k] = last + 1
                     continue
                 tried.add((k, start))
+                if not self.likely(k, text, start):
+                    continue
                 budget = edit_budget(item)
                 begin = max(0, start - budget)
                 edits, end = best_match(item, text[begin:start + len(item) + budget])

@@ -23,7 +23,7 @@ def type_of(df: DataFrame, column: str) -> str:
 LARGE_SHARE = 1000  # a group is large if it holds more than one of so many rows
 
 
-def join_uneven(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+def join_uneven(rows: DataFrame, groups: DataFrame, key: str | list[str], size: str) -> DataFrame:
     """``rows`` joined with ``groups``, one row for each ``key``, when a few keys may hold most rows.
 
     ``size`` is a column of ``groups``: how many rows have the key, or more. Fewer than

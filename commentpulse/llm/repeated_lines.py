@@ -8,7 +8,8 @@ twice names an interval of a known common prefix. Ranks that occur once can't be
 part of a longer repetition and are dropped, which leaves less to sort in every
 round.
 
-A run is cut out if it has at least ``min_words`` words and an earlier copy. It is
+A run is cut out if it has at least ``min_words`` words and an earlier copy that it
+doesn't overlap, so that the earliest copy stays whole. It is
 enough to look at the shortest such run that begins, and the shortest that ends,
 at each line: together they cover every longer one. Their length is bounded by
 ``min_words``, and so is the number of rounds.
@@ -22,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentpulse.llm.frames import join_uneven
 from commentpulse.sources.tables import landed
 
 MIN_WORDS = 50
@@ -87,9 +89,10 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         # Two overlapping halves of known rank tell whether runs of up to 2 * size lines are equal.
         mine = runs.filter((F.col("n") >= size) & (F.col("n") < 2 * size)).join(ranks, PLACE)
         named = landed(_paired(mine, ranks, F.col("n") - size), "run-names")
-        place = F.struct(*PLACE)
-        earliest = named.groupBy("n", "a", "b").agg(F.min(place).alias("kept"), F.count("*").alias("copies")).filter("copies > 1")
-        found = named.join(earliest, ["n", "a", "b"]).filter(~place.eqNullSafe(F.col("kept"))).select(*PLACE, "n")
+        earliest = landed(named.groupBy("n", "a", "b").agg(F.min(F.struct(*PLACE)).alias("kept"), F.count("*").alias("copies"))
+                          .filter("copies > 1"), "earliest-runs")
+        in_kept = "doc_id = kept.doc_id and row_key = kept.row_key and at < kept.at + n"
+        found = join_uneven(named, earliest, ["n", "a", "b"], "copies").filter(f"not ({in_kept})").select(*PLACE, "n")
         cut = found if cut is None else cut.unionByName(found)
         if 2 * size <= longest:
             ranks = _ranked(_paired(ranks, ranks, F.lit(size)), ["a", "b"])

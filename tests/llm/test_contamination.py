@@ -1,9 +1,10 @@
 import random
+import time
 
 from hypothesis import given
 from hypothesis import strategies as st
 
-from commentpulse.llm.contamination import CHARS_PER_EDIT, best_match, find_quotes, plain, without_quotes
+from commentpulse.llm.contamination import CHARS_PER_EDIT, Items, best_match, find_quotes, plain, without_quotes
 
 ITEM = "Which of these seven rivers flows into the northern sea, and through how many countries does it pass?"
 
@@ -61,3 +62,14 @@ def test_short_items_are_found_as_whole_words(table):
     got = sorted((r.doc_id, r.item_id, r.edits, r.start, r.end) for r in find_quotes(docs, items).collect())
     assert got == [(1, 1, 0, 12, 26), (1, 2, 0, 20, 25), (4, 2, 0, 3, 8), (4, 2, 0, 14, 19), (6, 3, 0, 0, 12)]
     assert sorted(r.doc_id for r in without_quotes(docs, items).collect()) == [2, 3, 5]
+
+
+def test_a_piece_repeated_in_a_text_costs_little():
+    rng = random.Random(8)
+    item = "".join(rng.choices("abcdefghij ", k=8000)).replace("  ", "a ").strip()
+    quote = item[:3000] + "#" + item[3004:6000] + "##" + item[6000:]
+    text = item[4000:4014] * 1000 + quote + item[4000:4014] * 1000
+    began = time.perf_counter()
+    found = Items([(1, item)]).quotes(text)
+    assert time.perf_counter() - began < 5
+    assert [(edits, text[start:end]) for _, edits, start, end in found] == [(6, quote)]

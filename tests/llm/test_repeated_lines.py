@@ -4,7 +4,7 @@ from commentpulse.llm.repeated_lines import without_repeated_lines
 
 
 def brute(docs, min_words):
-    """Cut every run of at least ``min_words`` words that stands somewhere before."""
+    """Cut every run of at least ``min_words`` words whose first copy ends before it."""
     places = [(d, [(i, x) for i, x in enumerate(t.split("\n")) if x.split()]) for d, t in sorted(docs)]
     runs, cut = {}, {d: set() for d, _ in docs}
     for d, lines in places:
@@ -14,10 +14,9 @@ def brute(docs, min_words):
                 words += len(lines[b][1].split())
                 run.append(lines[b][1])
                 if words >= min_words:
-                    if tuple(run) in runs:
+                    first, at = runs.setdefault(tuple(run), (d, a))
+                    if first != d or a >= at + len(run):
                         cut[d] |= {i for i, _ in lines[a:b + 1]}
-                    else:
-                        runs[tuple(run)] = d, a
     return {d: "\n".join(x for i, x in enumerate(t.split("\n")) if i not in cut[d]) for d, t in docs}
 
 
@@ -40,3 +39,9 @@ def test_odd_rows(table):
         (0, long, 0), (1, long, 0), (2, "rest", 1), (2, "rest", 1), (4, "", 0), (5, "", 3000)]
     assert [r.text for r in got.filter("doc_id = 3").collect()] == [None]
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_the_first_copy_stays_whole_when_copies_overlap(table):
+    line = " ".join(["word"] * 30)
+    got = without_repeated_lines(table([(1, "\n".join([line] * 4)), (2, "\n".join([line] * 3))], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {1: f"{line}\n{line}", 2: ""}
