@@ -7,12 +7,14 @@ decisions. For each decision there is a tree of contexts, from none up to
 weighted by how well each would have predicted the whole training text. So all
 depths have a say, and more data lets longer contexts speak up.
 
-Documents are taken in blocks of neighbouring ids. Each block reports the
-distinct words and byte sequences it holds, with their counts in training texts;
-these are summed over the corpus, turned into probabilities, and sent back to
-the blocks that hold them. A task needs the entries of one block at a time,
-never those of the corpus. Byte sequences are far more than words and travel as
-packed arrays, one for each block and group of subtrees.
+Documents are taken in blocks of similar size, in the order of their ids. Each
+block reports the distinct words and byte sequences it holds, with their counts in
+training texts; these are summed over the corpus, turned into probabilities, and
+sent back to the blocks that hold them. A task needs the entries of one block at a
+time, never those of the corpus. Byte sequences are far more than words and travel
+as packed arrays, one for each block and group of subtrees. A subtree holds the
+sequences that share the three nearest context bytes, however common these are, and
+the reports of many blocks are merged in steps.
 """
 
 from __future__ import annotations
@@ -31,11 +33,13 @@ from commentpulse.sources.tables import landed
 from commentpulse.llm.quality import id_share
 
 DEPTH = 5  # context bytes; a sequence of up to 7 and the byte after them fits one number
-TOP = 2  # context bytes that name the subtrees computed apart
-BLOCK_DOCS = 8192
+TOP = 3  # context bytes that name the subtrees computed apart
+BLOCK_BYTES = 28_000_000  # text bytes of a block, about; one holds twice as many at most, or a single longer text
 PART_BYTES = 16_000_000  # text bytes for each group of subtrees; bounds the byte sequences a task builds trees of
 ROW_SEQUENCES = 1 << 14  # byte sequences stored in one row with their predictions
-FLUSH_BYTES = 48_000_000
+FLUSH_BYTES = 48_000_000  # text bytes a task holds before it reports a block
+MERGED_BLOCKS = 256  # blocks whose reports on a group of subtrees one task merges
+ANSWERED_BLOCKS = 1024  # blocks that one task sends a group's predictions to
 END_BYTE = 0xFF  # never part of UTF-8; stands before and after each text
 END_WORD = b" "  # no word holds a space
 
@@ -118,11 +122,16 @@ def decisions(byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (1 << step) | (byte[:, None] >> (8 - step)), (byte[:, None] >> (7 - step)) & 1
 
 
+def without_farthest(names: np.ndarray) -> np.ndarray:
+    """Names of nodes, each some context bytes and a decision, without their last context byte."""
+    return names >> np.uint64(16) << np.uint64(8) | names & np.uint64(255)
+
+
 def weigh_subtrees(keys: np.ndarray, counts: np.ndarray):
     """Predictions from contexts of ``TOP`` bytes and more, and what the shorter ones need.
 
     Returns the probability of each of the eight bits of every sequence, and a
-    table of (nearest byte, node, zeros, ones, log probability of all subtrees).
+    table of (all but one of these bytes, node, zeros, ones, log probability of all subtrees).
     """
     node, bit = decisions((keys & np.uint64(255)).astype(np.int64))
     node, bit, n = node.ravel().astype(np.uint64), bit.ravel(), np.repeat(counts, 8)
@@ -146,67 +155,90 @@ def weigh_subtrees(keys: np.ndarray, counts: np.ndarray):
     p = 0.0
     for weight, alone in levels:
         p = weight * alone + (1 - weight) * p
-    # Names now are (nearest byte, next byte, node).
-    group = (names >> np.uint64(16)) << np.uint64(8) | names & np.uint64(255)
-    roots, at = np.unique(group, return_inverse=True)
+    roots, at = np.unique(without_farthest(names), return_inverse=True)
     sums = [np.bincount(at, x, len(roots)) for x in (zeros, ones, own)]
     return p.reshape(-1, 8), (roots >> np.uint64(8), roots & np.uint64(255), *sums)
 
 
 class ShortContexts:
-    """The mixture's nodes without context and with one byte of it: two small tables."""
+    """The mixture's nodes with fewer than ``TOP`` context bytes, as a sorted table for each number of bytes."""
 
     def __init__(self, rows: pd.DataFrame):
-        at = rows["nearest"].to_numpy(), rows["node"].to_numpy()
-        zeros, ones, inner = np.zeros((3, 256, 256))
-        for table, name in ((zeros, "zeros"), (ones, "ones"), (inner, "inner")):
-            table[at] = rows[name].to_numpy()
-        self.one_byte, own = self._mix(zeros, ones, inner)
-        self.none, _ = self._mix(zeros.sum(axis=0), ones.sum(axis=0), own.sum(axis=0))
-
-    @staticmethod
-    def _mix(zeros, ones, inner):
-        alone = estimator(zeros, ones)
-        weight = 1 / (1 + np.exp(np.clip(inner - alone, -700, 700)))
-        return (weight, (ones + 0.5) / (zeros + ones + 1)), np.logaddexp(alone, inner) - np.log(2)
+        rows = rows.sort_values(["nearest", "node"])
+        names = rows["nearest"].to_numpy(np.uint64) << np.uint64(8) | rows["node"].to_numpy(np.uint64)
+        zeros, ones, inner = (rows[c].to_numpy(float) for c in ("zeros", "ones", "inner"))
+        self.levels = []
+        for length in range(TOP - 1, -1, -1):
+            alone = estimator(zeros, ones)
+            weight = 1 / (1 + np.exp(np.clip(inner - alone, -700, 700)))
+            self.levels.append((length, names, weight, (ones + 0.5) / (zeros + ones + 1)))
+            own = np.logaddexp(alone, inner) - np.log(2)
+            names, at = np.unique(without_farthest(names), return_inverse=True)
+            zeros, ones, inner = (np.bincount(at, x, len(names)) for x in (zeros, ones, own))
 
     def log10(self, keys: np.ndarray, deep: np.ndarray) -> np.ndarray:
         """Log10 probability of each sequence's last byte, given its bits' predictions from longer contexts."""
         node, bit = decisions((keys & np.uint64(255)).astype(np.int64))
-        nearest = (keys >> np.uint64(8 * DEPTH)).astype(np.int64)[:, None]
         p = deep
-        for weight, one in ((self.one_byte[0][nearest, node], self.one_byte[1][nearest, node]),
-                            (self.none[0][node], self.none[1][node])):
-            p = weight * np.where(bit, one, 1 - one) + (1 - weight) * p
+        for length, names, weight, one in self.levels:
+            nearest = keys >> np.uint64(8) >> np.uint64(8 * (DEPTH - length))
+            at = np.searchsorted(names, nearest[:, None] << np.uint64(8) | node.astype(np.uint64))
+            p = weight[at] * np.where(bit, one[at], 1 - one[at]) + (1 - weight[at]) * p
         return np.log10(p).sum(axis=1)
 
 
 # --- the corpus ------------------------------------------------------------
 
-def _block(docs: DataFrame, doc_id: str = "doc_id") -> Column:
-    """A block number that neighbouring ids share; other than whole-number ids are dealt by hash."""
-    if isinstance(docs.schema[doc_id].dataType, T.IntegralType):
-        return F.coalesce(F.floor(F.col(doc_id) / BLOCK_DOCS), F.lit(-1)).cast("long")
-    return F.pmod(F.xxhash64(doc_id), F.lit(1 << 16))
-
+def _in_blocks(rows: DataFrame) -> tuple[DataFrame, int, bool]:
+    """``rows (doc_id, text, ..)`` with their ``block``; the bytes of all texts; whether blocks lie scattered over the input.
 
-def _inventory(batches, parts: int):
-    """Distinct words and byte sequences of each block, with their counts in training texts.
-
-    Byte sequences whose nearest ``TOP`` context bytes are the same go to the same one of ``parts`` groups.
+    Blocks are equal spans of ids, or of hashes if ids aren't whole numbers. Where a span
+    holds much more text than others, its rows are dealt to several blocks by hash.
     """
-    words, others, learn, rest, size, current = Counter(), set(), [], [], 0, None
-    columns = ["block", "word", "n", "part", "keys", "counts"]
+    ids = F.col("doc_id") if isinstance(rows.schema["doc_id"].dataType, T.IntegralType) else F.xxhash64("doc_id")
+    place = ids.cast("double")
+    sizes = landed(rows.select(place.alias("place"), F.octet_length("text").alias("size"), F.spark_partition_id().alias("input")), "text-sizes")
+    whole = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("size"), F.min("place").alias("first"), F.max("place").alias("last"),
+                      F.countDistinct("input").alias("inputs")).first()
+    width = ((whole.last or 0) - (whole.first or 0) + 1) / (whole.size // BLOCK_BYTES + 1)
+    span = lambda place: F.coalesce(F.floor((place - F.lit(whole.first or 0.0)) / F.lit(width)), F.lit(-1)).cast("long")
+    spans = (sizes.groupBy(span(F.col("place")).alias("span"), "input").agg(F.sum("size").alias("size"))
+             .groupBy("span").agg(F.greatest(F.floor(F.sum("size") / BLOCK_BYTES), F.lit(1)).alias("pieces"), F.count("*").alias("inputs")))
+    found = spans.agg(F.coalesce(F.sum("pieces"), F.lit(0)).alias("blocks"), F.coalesce(F.sum(F.col("pieces") * F.col("inputs")), F.lit(0)).alias("parts")).first()
+    # Fewer than one row for every two BLOCK_BYTES of text.
+    large = F.broadcast(spans.filter("pieces > 1").select("span", "pieces"))
+    piece = F.coalesce(F.pmod(F.xxhash64("doc_id", "text"), F.col("pieces")), F.lit(0))
+    blocks = rows.withColumn("span", span(place)).join(large, "span", "left").withColumn("block", F.shiftleft("span", 24) + piece)
+    return blocks.drop("span", "pieces"), whole.size, found.parts > 2 * (found.blocks + whole.inputs)
+
+
+class _Holdings:
+    """What a task has read of one block."""
+
+    def __init__(self):
+        self.words, self.others, self.learn, self.rest, self.size = Counter(), set(), [], [], 0
+
+    def add(self, text: bytes, learned: bool) -> None:
+        self.size += len(text) + DEPTH
+        tokens = text.split()
+        tokens.append(END_WORD)
+        if learned:
+            self.words.update(tokens)
+            self.learn.append(text)
+        else:
+            self.others.update(tokens)
+            self.rest.append(text)
 
-    def report():
-        unknown = list(others.difference(words))
-        total = len(words) + len(unknown)
+    def report(self, block: int, parts: int):
+        columns = ["block", "word", "n", "part", "keys", "counts"]
+        unknown = list(self.others.difference(self.words))
+        total = len(self.words) + len(unknown)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(total, current), pa.int64()), pa.array([*words, *unknown], pa.binary()),
-             pa.array([*words.values(), *[0] * len(unknown)], pa.int64()), pa.nulls(total, pa.int64()),
+            [pa.array(np.full(total, block), pa.int64()), pa.array([*self.words, *unknown], pa.binary()),
+             pa.array([*self.words.values(), *[0] * len(unknown)], pa.int64()), pa.nulls(total, pa.int64()),
              pa.nulls(total, pa.binary()), pa.nulls(total, pa.binary())], columns)
-        keys, n = counted_sequences(learn)
-        unseen = np.setdiff1d(counted_sequences(rest)[0], keys, assume_unique=True)
+        keys, n = counted_sequences(self.learn)
+        unseen = np.setdiff1d(counted_sequences(self.rest)[0], keys, assume_unique=True)
         keys, n = np.append(keys, unseen), np.append(n, np.zeros(len(unseen), np.int64))
         subtree = keys >> np.uint64(8 * (DEPTH + 1 - TOP))
         part = (subtree * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
@@ -215,71 +247,85 @@ def _inventory(batches, parts: int):
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(keys)]
         spans = list(zip(cuts, cuts[1:]))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(spans), current), pa.int64()), pa.nulls(len(spans), pa.binary()), pa.nulls(len(spans), pa.int64()),
+            [pa.array(np.full(len(spans), block), pa.int64()), pa.nulls(len(spans), pa.binary()), pa.nulls(len(spans), pa.int64()),
              pa.array(part[cuts[:-1]].astype(np.int64)), pa.array([packed_keys(keys[a:b]) for a, b in spans], pa.binary()),
              pa.array([packed(n[a:b]) for a, b in spans], pa.binary())], columns)
 
+
+def _inventory(batches, parts: int):
+    """Distinct words and byte sequences of each block, with their counts in training texts.
+
+    Byte sequences whose nearest ``TOP`` context bytes are the same go to the same one of ``parts`` groups.
+    """
+    held, size = {}, 0  # the block read last stands last
     for batch in batches:
         for block, learned, text in zip(*(c.to_pylist() for c in batch.columns)):
-            if current is not None and (block != current or size > FLUSH_BYTES):
-                yield from report()
-                words, others, learn, rest, size = Counter(), set(), [], [], 0
-            current, text = block, (text or b"").lower()
+            text = (text or b"").lower()
+            held[block] = held.pop(block, None) or _Holdings()
+            held[block].add(text, learned)
             size += len(text) + DEPTH
-            tokens = text.split()
-            tokens.append(END_WORD)
-            if learned:
-                words.update(tokens)
-                learn.append(text)
-            else:
-                others.update(tokens)
-                rest.append(text)
+            while size > FLUSH_BYTES:
+                oldest = next(iter(held))
+                size -= held[oldest].size
+                yield from held.pop(oldest).report(oldest, parts)
+    while held:
+        oldest = next(iter(held))
+        yield from held.pop(oldest).report(oldest, parts)
+
+
+def _summed_tables(batches, group: list[str]):
+    """``(group, keys, counts)`` for rows of byte sequences and counts in which those of a group follow each other."""
+    current, tables, held, merged = None, [], 0, 0
+    for batch in batches:
+        for *name, keys, counts in zip(*(batch.column(c) for c in (*group, "keys", "counts"))):
+            name = [x.as_py() for x in name]
+            if name != current:
+                if current is not None:
+                    yield current, *summed(tables)
+                current, tables, held, merged = name, [], 0, 0
+            tables.append((unpacked_keys(keys.as_py()), unpacked(counts.as_py())))
+            held += len(tables[-1][0])
+            if held > 2 * merged + 4_000_000:
+                tables = [summed(tables)]
+                held = merged = len(tables[0][0])
     if current is not None:
-        yield from report()
+        yield current, *summed(tables)
+
+
+def _merge(batches):
+    """One report on each group of subtrees, in several rows, from those of several blocks."""
+    for (part, block), keys, counts in _summed_tables(batches, ["part", "block"]):
+        starts = range(0, len(keys), ROW_SEQUENCES)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(starts), part), pa.int64()), pa.array(np.full(len(starts), block), pa.int64()),
+             pa.array([packed_keys(keys[a:a + ROW_SEQUENCES]) for a in starts], pa.binary()),
+             pa.array([packed(counts[a:a + ROW_SEQUENCES]) for a in starts], pa.binary())], ["part", "block", "keys", "counts"])
 
 
 def _weigh(batches):
     """Trees of each group of subtrees, from its rows ``(part, keys, counts)`` that follow each other."""
-    current, tables, held, merged = None, [], 0, 0
     columns = ["part", "keys", "deep", "nearest", "node", "zeros", "ones", "inner"]
-
-    def report():
-        keys, counts = summed(tables)
-        deep, short = weigh_subtrees(keys, counts)
+    for (part,), keys, counts in _summed_tables(batches, ["part"]):
+        deep, (nearest, node, *sums) = weigh_subtrees(keys, counts)
         starts = range(0, len(keys), ROW_SEQUENCES)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(starts), current), pa.int64()),
+            [pa.array(np.full(len(starts), part), pa.int64()),
              pa.array([packed_keys(keys[a:a + ROW_SEQUENCES]) for a in starts], pa.binary()),
              pa.array([deep[a:a + ROW_SEQUENCES].tobytes() for a in starts], pa.binary()),
              *(pa.nulls(len(starts), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()))], columns)
-        nearest, node, *sums = short
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(node), current), pa.int64()), pa.nulls(len(node), pa.binary()), pa.nulls(len(node), pa.binary()),
+            [pa.array(np.full(len(node), part), pa.int64()), pa.nulls(len(node), pa.binary()), pa.nulls(len(node), pa.binary()),
              pa.array(nearest.astype(np.int64)), pa.array(node.astype(np.int64)), *map(pa.array, sums)], columns)
 
-    for batch in batches:
-        for part, keys, counts in zip(*(batch.column(c) for c in ("part", "keys", "counts"))):
-            if part.as_py() != current:
-                if current is not None:
-                    yield from report()
-                current, tables, held, merged = part.as_py(), [], 0, 0
-            tables.append((unpacked_keys(keys.as_py()), unpacked(counts.as_py())))
-            held += len(tables[-1][0])
-            if held > 2 * merged + 4_000_000:
-                tables = [summed(tables)]
-                held = merged = len(tables[0][0])
-    if current is not None:
-        yield from report()
-
 
 def _look_up(batches):
     """``(block, keys, values)`` of each block's rows; the rows with a group's values come before them."""
     current, known, index = None, [], None
     for batch in batches:
         rows = []
-        for part, block, keys, values in zip(*(batch.column(c) for c in ("part", "block", "keys", "values"))):
-            if part.as_py() != current:
-                current, known, index = part.as_py(), [], None
+        for part, turn, block, keys, values in zip(*(batch.column(c) for c in ("part", "turn", "block", "keys", "values"))):
+            if (part.as_py(), turn.as_py()) != current:
+                current, known, index = (part.as_py(), turn.as_py()), [], None
             keys = unpacked_keys(keys.as_py())
             if not block.is_valid:
                 known.append((keys, np.frombuffer(values.as_py())))
@@ -295,9 +341,15 @@ def _look_up(batches):
 
 def _sequence_scores(inventory: DataFrame) -> DataFrame:
     """``(block, keys, values)``: log10 probability of the last byte of each byte sequence of ``inventory (block, part, keys, counts)``."""
-    weighed = landed(inventory.select("part", "keys", "counts").repartition("part").sortWithinPartitions("part").mapInArrow(
+    tables = inventory.select("part", "block", "keys", "counts")
+    blocks = reports = inventory.groupBy("part").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    while reports > MERGED_BLOCKS:
+        reports = -(-reports // MERGED_BLOCKS)
+        tables = landed(tables.withColumn("block", F.pmod(F.xxhash64("block"), F.lit(reports))).repartition("part", "block")
+                        .sortWithinPartitions("part", "block").mapInArrow(_merge, "part long, block long, keys binary, counts binary"), "merged-inventory")
+    weighed = landed(tables.select("part", "keys", "counts").repartition("part").sortWithinPartitions("part").mapInArrow(
         _weigh, "part long, keys binary, deep binary, nearest long, node long, zeros double, ones double, inner double"), "context-trees")
-    # At most 256 x 255 rows.
+    # Bounded by the alphabet, not the corpus: at most 256 x 256 x 255 rows, in practice some 100,000.
     short = ShortContexts(weighed.filter("keys is null").groupBy("nearest", "node").agg(
         *(F.sum(c).alias(c) for c in ("zeros", "ones", "inner"))).toPandas())
 
@@ -309,8 +361,10 @@ def _sequence_scores(inventory: DataFrame) -> DataFrame:
                                              ["part", "keys", "values"])
 
     scores = weighed.filter("keys is not null").select("part", "keys", "deep").mapInArrow(score, "part long, keys binary, values binary")
-    both = scores.unionByName(inventory.select("part", "block", "keys"), allowMissingColumns=True)
-    return both.repartition("part").sortWithinPartitions("part", F.col("block").asc_nulls_first()).mapInArrow(
+    turns = blocks // ANSWERED_BLOCKS + 1
+    both = scores.withColumn("turn", F.explode(F.expr(f"sequence(0L, {turns - 1}L)"))).unionByName(
+        inventory.select("part", "block", "keys", F.pmod(F.xxhash64("block"), F.lit(turns)).alias("turn")), allowMissingColumns=True)
+    return both.repartition("part", "turn").sortWithinPartitions("part", "turn", F.col("block").asc_nulls_first()).mapInArrow(
         _look_up, "block long, keys binary, values binary")
 
 
@@ -360,10 +414,13 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
 
     A null text counts as empty. Repeated rows are learned and scored each.
     """
-    rows = docs.select(_block(docs).alias("block"), "doc_id", F.coalesce(learned, F.lit(True)).alias("learned"),
-                       F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    parts = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
-    inventory = landed(rows.select("block", "learned", "text").mapInArrow(
+    rows, size, scattered = _in_blocks(docs.select("doc_id", F.coalesce(learned, F.lit(True)).alias("learned"),
+                                                   F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")))
+    parts = size // PART_BYTES + 1
+    texts = rows.select("block", "learned", "text")
+    if scattered:  # else each block would be reported by many tasks
+        texts = texts.repartition("block").sortWithinPartitions("block")
+    inventory = landed(texts.mapInArrow(
         lambda batches: _inventory(batches, parts), "block long, word binary, n long, part long, keys binary, counts binary"), "text-inventory")
     # A word has a row for each block that holds it; all get its count in the corpus.
     same = Window.partitionBy("word")

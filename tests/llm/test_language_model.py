@@ -102,3 +102,22 @@ def test_subtrees_in_many_groups_give_the_same_scores(table, monkeypatch):
 def test_packed_sequences():
     keys = np.array([0, 1, 300, 2**47, 2**56 - 1], np.uint64)
     assert (lm.unpacked_keys(lm.packed_keys(keys)) == keys).all() and len(lm.unpacked(lm.packed(keys[:0]))) == 0
+
+
+def test_ids_of_any_kind_make_blocks_of_similar_size(table, monkeypatch):
+    monkeypatch.setattr(lm, "BLOCK_BYTES", 2000)
+    # Made-up ids: even, far apart, mostly the same, and text.
+    for ids in (range(400), [0, *range(10**15, 10**15 + 399)], [7] * 300 + list(range(100)), [f"id{i}" for i in range(400)]):
+        docs = table([(i, f"{n} " * 20) for n, i in enumerate(ids)], f"doc_id {'string' if isinstance(ids[0], str) else 'long'}, text string")
+        rows, size, _ = lm._in_blocks(docs.select("doc_id", F.col("text").cast("binary")))
+        sizes = [r.size for r in rows.groupBy("block").agg(F.sum(F.octet_length("text")).alias("size")).collect()]
+        assert sum(sizes) == size and max(sizes) < 8000 and len(sizes) < 40
+
+
+def test_many_scattered_blocks_give_the_same_scores(table, monkeypatch):
+    docs, learned = table(ROWS, "doc_id long, text string"), id_share("doc_id", 7) != 2
+    want = sorted(map(tuple, lm.score_texts(docs, learned).collect()))
+    for name, value in (("BLOCK_BYTES", 100), ("MERGED_BLOCKS", 2), ("ANSWERED_BLOCKS", 3), ("PART_BYTES", 5000)):
+        monkeypatch.setattr(lm, name, value)
+    got = sorted(map(tuple, lm.score_texts(docs.repartition(5), learned).collect()))
+    np.testing.assert_allclose(got, want, rtol=1e-9)
