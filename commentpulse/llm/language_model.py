@@ -388,8 +388,10 @@ class _BlockScorer:
         """Number of tokens, known tokens, baseline score, model score and bytes of each text."""
         if self.index is None:
             # A block whose texts lie in several files has some entries twice.
-            keys, first = np.unique(np.concatenate(self.keys), return_index=True)
-            self.index, self.value = pd.Index(keys), np.concatenate(self.values)[first]
+            keys, self.keys = np.concatenate(self.keys), []
+            keys, first = np.unique(keys, return_index=True)
+            values, self.values = np.concatenate(self.values), []
+            self.index, self.value = pd.Index(keys), values[first]
         texts = [t.lower() for t in texts]
         tokens = [t.split() for t in texts]
         lengths = np.array([len(t) + 1 for t in tokens])
@@ -448,7 +450,7 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
                 if not is_text[a]:
                     scorer.learn(part)
                     continue
-                found = [scorer.score(texts) for texts in in_parts(part.column("text").to_pylist())]
+                found = [scorer.score(texts) for texts in in_parts(part.column("text").to_pylist(), 1_000_000)]
                 n_tokens, known, base, own, size = (pa.array(np.concatenate(c)) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("learned"), n_tokens, known,
