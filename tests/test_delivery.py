@@ -69,3 +69,12 @@ def test_daily_upsert_equals_batch_and_replays_change_nothing(spark, scratch):
     last = max(upsert.slice_days(comments))
     upsert.apply_slice(spark, store, comments.filter(F.col("create_date") >= last), last)
     assert sorted(upsert.read_results(spark, store).collect()) == got
+
+
+def test_first_run_reads_the_author_index_once(spark, scratch, monkeypatch):
+    folder = write_tables(spark, f"{scratch}/tables", GOLDEN)
+    reads, read_index = [], upsert.index_table.read_index
+    monkeypatch.setattr(upsert.index_table, "read_index", lambda *a: reads.append(a) or read_index(*a))
+    upsert.run_daily_upsert(spark, spark.read.parquet(f"{folder}/article_comments.parquet"),
+                            spark.read.parquet(f"{folder}/comment_authors.parquet"), f"{scratch}/store")
+    assert len(reads) == 1
