@@ -15,6 +15,16 @@ from commentpulse.sources.ingest import as_comment_rows
 from commentpulse.sources.tables import COMMENT_COLUMNS, article_comments, comment_authors, comment_messages, landed
 
 
+def with_parent_users(comments: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``parent_user_id`` from ``known (in_reply_to, parent_user_id)``.
+
+    Only replies take part in the join: all other comments name the same parent, 0, and would meet in one task.
+    """
+    answers = F.coalesce(is_reply(), F.lit(False))
+    others = comments.filter(~answers).withColumn("parent_user_id", F.lit(None).cast("bigint"))
+    return comments.filter(answers).join(known, "in_reply_to", "left").unionByName(others)
+
+
 def comment_history(records: DataFrame, authors: DataFrame) -> DataFrame:
     """Each comment's last record with ``records``, ``parent_user_id`` and ``replies``.
 
@@ -29,9 +39,9 @@ def comment_history(records: DataFrame, authors: DataFrame) -> DataFrame:
     parents = fact(last, 1).unionByName(fact(authors, 0)).groupBy("parent").agg(F.max("fact").alias("fact"))
     # Looked up once for each comment that is answered, not for each answer.
     known = answers.join(parents, F.col("in_reply_to") == F.col("parent")).select("in_reply_to", F.col("fact.user_id").alias("parent_user_id"))
-    return (last.join(known, "in_reply_to", "left")
+    return (with_parent_users(last, known)
             .join(answers.withColumnRenamed("in_reply_to", "answered"), F.col("comment_id") == F.col("answered"), "left")
-            .select(*COMMENT_COLUMNS, "records", F.when(is_reply(), F.col("parent_user_id")).alias("parent_user_id"),
+            .select(*COMMENT_COLUMNS, "records", "parent_user_id",
                     F.coalesce("replies", F.lit(0)).cast("bigint").alias("replies")))
 
 
