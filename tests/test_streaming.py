@@ -1,5 +1,7 @@
 """Streaming pipelines on files the tests write, one file per micro-batch."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from commentpulse.plans import articles, histograms, users
@@ -94,6 +96,16 @@ def test_cascades_equal_batch_across_a_restart(spark, scratch):
                                                  ("30d", users.top_users_30d)])
 
 
+def test_closed_days_are_stored_in_one_file_each(spark, scratch):
+    feed = FileFeed(spark, f"{scratch}/in")
+    feed.add([comment(i + 1, i * 3600, f"A{i}", 1, 1, 0, 0, False) for i in range(72)])
+    feed.add([at(END)])
+    P.start_article_pipeline(comment_file_stream(spark, feed.folder), f"{scratch}/a", f"{scratch}/chk", "0 seconds").awaitTermination()
+    hours = Path(f"{scratch}/a/levels/1h")
+    assert {len(list(day.glob("*.parquet"))) for day in hours.glob("*/parent=*")} == {1}
+    assert spark.read.parquet(f"{scratch}/a/levels/24h").count() == 72
+
+
 def test_window_store_replay_changes_nothing(spark, scratch):
     from commentpulse.streaming.cascade import WindowStore
 
