@@ -1,11 +1,13 @@
 """Streaming pipelines on files the tests write, one file per micro-batch."""
 
+import threading
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from commentpulse.plans import articles, histograms, users
 from commentpulse.streaming import pipelines as P
+from commentpulse.streaming.batch_log import BatchLog
 from commentpulse.streaming.sources import comment_file_stream
 from fixture_tables import GOLDEN, comment, write_tables
 from stream_files import FileFeed
@@ -121,3 +123,19 @@ def test_window_store_replay_changes_nothing(spark, scratch):
     assert [tuple(r) for r in before["24h"]] == [(0, "a", 2), (0, "b", 1)]
     store.add_batch(hours([(86400, "a", 5), (90000, "a", 1)]), 1)
     assert levels() == before
+
+
+def test_levels_of_a_batch_are_stored_at_once(spark, scratch, monkeypatch):
+    from commentpulse.streaming.cascade import WindowStore
+
+    store = WindowStore(spark, f"{scratch}/store", P.article_levels(), ["article_id"])
+    write, all_begun = BatchLog.write, threading.Barrier(4, timeout=20)  # three levels and the progress
+
+    def write_with_others(*args):
+        all_begun.wait()
+        write(*args)
+
+    monkeypatch.setattr(BatchLog, "write", write_with_others)
+    store.add_batch(spark.createDataFrame([(0, "a", 2), (3600, "a", 1), (86400, "b", 1)], "window_start BIGINT, article_id STRING, n BIGINT"), 0)
+    assert [tuple(r) for r in store.read_level("24h").collect()] == [(0, "a", 3)]
+    assert store.read_level("1h").count() == 3
