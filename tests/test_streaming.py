@@ -50,6 +50,19 @@ def test_row_a_batch_later_is_dropped(spark, scratch):
     assert dropped == {2: 1}
 
 
+def test_state_takes_no_more_partitions_than_run_at_once(spark, scratch):
+    name = "spark.sql.shuffle.partitions"
+    before, slots = spark.conf.get(name), spark.sparkContext.defaultParallelism
+    spark.conf.set(name, str(3 * slots))
+    try:
+        got, _ = hourly_counts(spark, scratch, [[10, 4000], [20], [END]])
+        assert spark.conf.get(name) == str(3 * slots)
+    finally:
+        spark.conf.set(name, before)
+    assert got == {0: 2, 3600: 1}
+    assert len([p for p in Path(f"{scratch}/chk/state/0").iterdir() if p.name.isdigit()]) == slots
+
+
 def closing(t, cid):
     return comment(cid, t, "closing", 0, 1, 0, 0, False)
 
