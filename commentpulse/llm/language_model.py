@@ -20,10 +20,12 @@ the reports of many blocks are merged in steps.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
+from typing import TYPE_CHECKING
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,10 +34,14 @@ from commentpulse.llm.frames import type_of
 from commentpulse.sources.tables import landed
 from commentpulse.llm.quality import id_share
 
+if TYPE_CHECKING:  # every Python worker that imported it would take 40 MB more
+    import pandas as pd
+
 DEPTH = 5  # context bytes; a sequence of up to 7 and the byte after them fits one number
 TOP = 3  # context bytes that name the subtrees computed apart
 BLOCK_BYTES = 28_000_000  # text bytes of a block, about; one holds twice as many at most, or a single longer text
 PART_BYTES = 16_000_000  # text bytes for each group of subtrees; bounds the byte sequences a task builds trees of
+SUBTREE_SEQUENCES = 1 << 16  # byte sequences whose trees are built at a time; their eight decisions take many arrays
 ROW_SEQUENCES = 1 << 14  # byte sequences stored in one row with their predictions
 FLUSH_BYTES = 48_000_000  # text bytes a task holds before it reports a block
 MERGED_BLOCKS = 256  # blocks whose reports on a group of subtrees one task merges
@@ -62,7 +68,7 @@ def sequences(texts: list[bytes]) -> np.ndarray:
     return out[counts[DEPTH:]]
 
 
-def in_parts(texts: list[bytes], size: int = 4_000_000):
+def in_parts(texts: Iterable[bytes], size: int = 1_000_000):
     """The texts in consecutive lists of about ``size`` bytes; bounds what the arrays made of them take."""
     part, held = [], 0
     for text in texts:
@@ -81,9 +87,21 @@ def summed(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys, np.bincount(at, np.concatenate([np.zeros(0), *(n for _, n in tables)]), len(keys)).astype(np.int64)
 
 
+def summed_in_steps(tables, spare: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
+    """``summed`` for tables made one by one; holds twice the entries of the result and ``spare`` more, or a single table, at most."""
+    held, size, merged = [], 0, 0
+    for table in tables:
+        held.append(table)
+        size += len(table[0])
+        if size > 2 * merged + spare:
+            held = [summed(held)]
+            size = merged = len(held[0][0])
+    return summed(held)
+
+
 def counted_sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct byte sequences of the texts, and how often each occurs."""
-    return summed([np.unique(sequences(part), return_counts=True) for part in in_parts(texts)])
+    return summed_in_steps(np.unique(sequences(part), return_counts=True) for part in in_parts(texts))
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -160,6 +178,14 @@ def weigh_subtrees(keys: np.ndarray, counts: np.ndarray):
     return p.reshape(-1, 8), (roots >> np.uint64(8), roots & np.uint64(255), *sums)
 
 
+def whole_subtrees(keys: np.ndarray, size: int = SUBTREE_SEQUENCES) -> list[tuple[int, int]]:
+    """Spans of the ascending byte sequences with about ``size`` each, or a single larger subtree."""
+    subtree = keys >> np.uint64(8 * (DEPTH + 1 - TOP))
+    starts = np.append(np.flatnonzero(np.diff(subtree, prepend=~subtree[:1])), len(keys))
+    cuts = np.unique(starts[np.searchsorted(starts, np.arange(0, len(keys) + size, size)).clip(max=len(starts) - 1)])
+    return list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+
+
 class ShortContexts:
     """The mixture's nodes with fewer than ``TOP`` context bytes, as a sorted table for each number of bytes."""
 
@@ -305,17 +331,19 @@ def _merge(batches):
 def _weigh(batches):
     """Trees of each group of subtrees, from its rows ``(part, keys, counts)`` that follow each other."""
     columns = ["part", "keys", "deep", "nearest", "node", "zeros", "ones", "inner"]
-    for (part,), keys, counts in _summed_tables(batches, ["part"]):
-        deep, (nearest, node, *sums) = weigh_subtrees(keys, counts)
-        starts = range(0, len(keys), ROW_SEQUENCES)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(starts), part), pa.int64()),
-             pa.array([packed_keys(keys[a:a + ROW_SEQUENCES]) for a in starts], pa.binary()),
-             pa.array([deep[a:a + ROW_SEQUENCES].tobytes() for a in starts], pa.binary()),
-             *(pa.nulls(len(starts), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()))], columns)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(node), part), pa.int64()), pa.nulls(len(node), pa.binary()), pa.nulls(len(node), pa.binary()),
-             pa.array(nearest.astype(np.int64)), pa.array(node.astype(np.int64)), *map(pa.array, sums)], columns)
+    for (part,), all_keys, all_counts in _summed_tables(batches, ["part"]):
+        for first, last in whole_subtrees(all_keys):
+            keys = all_keys[first:last]
+            deep, (nearest, node, *sums) = weigh_subtrees(keys, all_counts[first:last])
+            starts = range(0, len(keys), ROW_SEQUENCES)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(starts), part), pa.int64()),
+                 pa.array([packed_keys(keys[a:a + ROW_SEQUENCES]) for a in starts], pa.binary()),
+                 pa.array([deep[a:a + ROW_SEQUENCES].tobytes() for a in starts], pa.binary()),
+                 *(pa.nulls(len(starts), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()))], columns)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(node), part), pa.int64()), pa.nulls(len(node), pa.binary()), pa.nulls(len(node), pa.binary()),
+                 pa.array(nearest.astype(np.int64)), pa.array(node.astype(np.int64)), *map(pa.array, sums)], columns)
 
 
 def _look_up(batches):
@@ -375,11 +403,12 @@ class _BlockScorer:
         self.per_token, self.block = np.log10(train_tokens + distinct + 1), None
 
     def start(self, block: int) -> None:
-        self.block, self.words, self.keys, self.values, self.index = block, {}, [], [], None
+        self.block, self.words, self.counts, self.keys, self.values, self.index = block, [], [], [], [], None
 
     def learn(self, rows: pa.RecordBatch) -> None:
         words = rows.filter(rows.column("word").is_valid())
-        self.words.update(zip(words.column("word").to_pylist(), words.column("value").to_pylist()))
+        self.words.append(words.column("word"))
+        self.counts.append(words.column("value").to_numpy())
         sequences = rows.filter(rows.column("keys").is_valid())
         self.keys += [unpacked_keys(k.as_py()) for k in sequences.column("keys")]
         self.values += [np.frombuffer(v.as_py()) for v in sequences.column("values")]
@@ -391,13 +420,16 @@ class _BlockScorer:
             keys, self.keys = np.concatenate(self.keys), []
             keys, first = np.unique(keys, return_index=True)
             values, self.values = np.concatenate(self.values), []
-            self.index, self.value = pd.Index(keys), values[first]
+            self.index, self.value = keys, values[first]
+            # An Arrow array: a dict of so many words would take several times the memory.
+            self.words, self.counts = pa.chunked_array(self.words).combine_chunks(), np.concatenate(self.counts)
         texts = [t.lower() for t in texts]
         tokens = [t.split() for t in texts]
         lengths = np.array([len(t) + 1 for t in tokens])
-        counts = np.array([self.words[w] for t in tokens for w in (*t, END_WORD)])
+        words = pa.array([w for t in tokens for w in (*t, END_WORD)], self.words.type)
+        counts = self.counts[pc.index_in(words, self.words).to_numpy()]
         starts = np.cumsum(lengths) - lengths
-        values = self.value[self.index.get_indexer(sequences(texts))]
+        values = self.value[np.searchsorted(self.index, sequences(texts))]
         sizes = np.array([len(t) + 1 for t in texts])
         return [lengths, np.add.reduceat(counts > 0, starts, dtype=np.int64),
                 np.add.reduceat(np.log10(counts + 1), starts) - lengths * self.per_token,
@@ -450,7 +482,7 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
                 if not is_text[a]:
                     scorer.learn(part)
                     continue
-                found = [scorer.score(texts) for texts in in_parts(part.column("text").to_pylist(), 1_000_000)]
+                found = [scorer.score(texts) for texts in in_parts(text.as_py() for text in part.column("text"))]
                 n_tokens, known, base, own, size = (pa.array(np.concatenate(c)) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("learned"), n_tokens, known,

@@ -1,7 +1,10 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from commentpulse.llm import language_model as lm
@@ -121,3 +124,26 @@ def test_many_scattered_blocks_give_the_same_scores(table, monkeypatch):
         monkeypatch.setattr(lm, name, value)
     got = sorted(map(tuple, lm.score_texts(docs.repartition(5), learned).collect()))
     np.testing.assert_allclose(got, want, rtol=1e-9)
+
+
+def test_trees_of_many_sequences_take_little_memory_at_a_time():
+    rng = np.random.default_rng(1)
+    keys = np.unique(rng.integers(0, 1 << 48, 400_000, np.uint64) & np.uint64(0x0F0FFFFFFFFF))  # made-up byte sequences
+    counts = np.ones(len(keys), np.int64)
+    row = pa.RecordBatch.from_arrays([pa.array([0]), pa.array([lm.packed_keys(keys)]), pa.array([lm.packed(counts)])], ["part", "keys", "counts"])
+    found, ones, zeros = 0, 0, 0
+    tracemalloc.start()
+    for rows in lm._weigh([row]):
+        found += sum(len(lm.unpacked_keys(k)) for k in rows.column("keys").drop_null().to_pylist())
+        ones, zeros = (n + pc.sum(rows.column(c)).as_py() if rows.column(c).null_count == 0 else n for n, c in ((ones, "ones"), (zeros, "zeros")))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == len(keys) and ones + zeros == 8 * len(keys)
+    assert peak < 250_000_000
+
+
+def test_subtrees_stay_whole():
+    keys = np.sort(np.array([7, 7, 7, 1, 1, 5, 9, 9], np.uint64) << np.uint64(24) | np.arange(8, dtype=np.uint64))
+    assert lm.whole_subtrees(keys, 3) == [(0, 3), (3, 6), (6, 8)]
+    assert lm.whole_subtrees(keys, 1) == [(0, 2), (2, 3), (3, 6), (6, 8)]
+    assert lm.whole_subtrees(keys, 100) == [(0, 8)] and lm.whole_subtrees(keys[:0]) == []
