@@ -21,9 +21,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
-from typing import TYPE_CHECKING
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,10 +33,6 @@ from pyspark.sql import types as T
 from commentpulse.llm.frames import type_of
 from commentpulse.sources.tables import landed
 from commentpulse.llm.quality import id_share
-
-if TYPE_CHECKING:  # every Python worker that imported it would take 40 MB more
-    import pandas as pd
-
 DEPTH = 5  # context bytes; a sequence of up to 7 and the byte after them fits one number
 TOP = 3  # context bytes that name the subtrees computed apart
 BLOCK_BYTES = 28_000_000  # text bytes of a block, about; one holds twice as many at most, or a single longer text
@@ -420,7 +416,7 @@ class _BlockScorer:
             keys, self.keys = np.concatenate(self.keys), []
             keys, first = np.unique(keys, return_index=True)
             values, self.values = np.concatenate(self.values), []
-            self.index, self.value = keys, values[first]
+            self.index, self.value = pd.Index(keys), values[first]
             # An Arrow array: a dict of so many words would take several times the memory.
             self.words, self.counts = pa.chunked_array(self.words).combine_chunks(), np.concatenate(self.counts)
         texts = [t.lower() for t in texts]
@@ -429,7 +425,7 @@ class _BlockScorer:
         words = pa.array([w for t in tokens for w in (*t, END_WORD)], self.words.type)
         counts = self.counts[pc.index_in(words, self.words).to_numpy()]
         starts = np.cumsum(lengths) - lengths
-        values = self.value[np.searchsorted(self.index, sequences(texts))]
+        values = self.value[self.index.get_indexer(sequences(texts))]
         sizes = np.array([len(t) + 1 for t in texts])
         return [lengths, np.add.reduceat(counts > 0, starts, dtype=np.int64),
                 np.add.reduceat(np.log10(counts + 1), starts) - lengths * self.per_token,
